@@ -75,26 +75,21 @@ def consume_rides(spark: SparkSession, log_dir: str, base: str, files_per_batch:
     return table, rejects
 
 
-def _read_batches(spark: SparkSession, path: str, schema_df: DataFrame) -> DataFrame:
-    df = read_parquet_if_exists(spark, path)
-    if df is None:
-        return spark.createDataFrame([], schema_df.schema)
-    return df.drop(BATCH)
+def read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A table written batch by batch, read with its known schema (empty if no batch wrote rows)."""
+    return spark.read.schema(f"{ddl}, {BATCH} int").parquet(path).drop(BATCH)
 
 
 def stream_rides_to_table_job(spark: SparkSession, root: str) -> DataFrame:
     base = _spooled(spark, root, "rides_stream")
     table, _ = consume_rides(spark, f"{base}/log", base)
-    return spark.read.parquet(table).drop(BATCH)
+    return read_batches(spark, table, M.RIDES_TABLE_DDL)
 
 
 def quarantine_bad_messages_job(spark: SparkSession, root: str) -> DataFrame:
     base = _spooled(spark, root, "rides_quarantine")
     _, rejects = consume_rides(spark, f"{base}/log", base)
-    df = read_parquet_if_exists(spark, rejects)
-    if df is None:
-        return spark.createDataFrame([], "partition int, offset bigint, value string, reason string")
-    return df.drop(BATCH)
+    return read_batches(spark, rejects, M.REJECTS_DDL)
 
 
 def long_trip_count(rides: DataFrame, above: float = 5.0) -> DataFrame:

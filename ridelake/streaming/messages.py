@@ -49,6 +49,12 @@ EPOCH_RIDE_JSON = StructType([
 
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"}
 
+# Columns of the consumed-ride table and of the quarantine table.
+RIDES_TABLE_DDL = ("lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, PULocationID int, "
+                   "DOLocationID int, passenger_count int, trip_distance double, tip_amount double, "
+                   "total_amount double")
+REJECTS_DDL = "partition int, offset bigint, value string, reason string"
+
 RIDE_COLUMNS = ["lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID", "DOLocationID",
                 "passenger_count", "trip_distance", "tip_amount", "total_amount"]
 

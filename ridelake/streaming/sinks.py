@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.lookups import checked_broadcast
-from ridelake.sinks.paths import read_parquet_if_exists, remove_own_dir
+from ridelake.sinks.paths import path_exists, read_parquet_if_exists, remove_own_dir
 from ridelake.sinks.tables import overwrite_partitions
 from ridelake.streaming.windows import _seconds, zone_sessions
 
@@ -34,7 +34,9 @@ def store_batch(batch: DataFrame, batch_id: int, events_path: str, ts: str = "ev
     """
     out = batch.withColumn(EVENT_DATE, F.to_date(ts)).withColumn(BATCH, F.lit(int(batch_id)))
     overwrite_partitions(out, events_path, [EVENT_DATE, BATCH])
-    stored = batch.sparkSession.read.parquet(events_path).where(F.col(BATCH) == int(batch_id))
+    if not path_exists(batch.sparkSession, events_path):
+        return []  # nothing stored yet: every batch so far was empty
+    stored = batch.sparkSession.read.schema(out.schema).parquet(events_path).where(F.col(BATCH) == int(batch_id))
     return [r[0] for r in stored.select(EVENT_DATE).distinct().collect() if r[0] is not None]
 
 
@@ -126,7 +128,8 @@ def refresh_sessions(spark: SparkSession, events_path: str, sessions_path: str,
 def sessions_sink(events_path: str, sessions_path: str, gap: str = "5 minutes"):
     """A ``foreachBatch`` function for zone sessions with late events revising stored sessions."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        store_batch(batch, batch_id, events_path)
+        if not store_batch(batch, batch_id, events_path):
+            return
         spark = batch.sparkSession
         mine = spark.read.parquet(events_path).where(F.col(BATCH) == int(batch_id))
         if mine.limit(1).count() == 0:

@@ -19,6 +19,7 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
+    session.sparkContext.setLogLevel("ERROR")
     from ridelake.session import set_checkpoint_dir_if_unset
     set_checkpoint_dir_if_unset(session, tempfile.mkdtemp(prefix="ridelake-test-ckpt-"))
     yield session
