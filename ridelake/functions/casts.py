@@ -13,18 +13,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _ansi_enabled() -> bool:
+def ansi_enabled() -> bool:
     spark = SparkSession.getActiveSession()
     return spark is not None and str(spark.conf.get("spark.sql.ansi.enabled", "false")).lower() == "true"
 
 
-def strict_cast(c, data_type: str) -> Column:
+def strict_cast(c, data_type: str, ansi: bool | None = None) -> Column:
     """Cast that fails the job when a non-NULL value cannot be represented.
 
     Under ANSI mode the plain cast already fails; otherwise the check is explicit.
+    Pass ``ansi`` when casting many columns to look the setting up once.
     """
     src = _col(c)
-    if _ansi_enabled():
+    if ansi is None:
+        ansi = ansi_enabled()
+    if ansi:
         return src.cast(data_type)
     out = src.try_cast(data_type)
     return F.when(src.isNotNull() & out.isNull(), F.raise_error(

@@ -9,16 +9,28 @@ from pyspark.sql import functions as F
 
 # Largest dimension we ship to every executor; beyond it the join shuffles.
 MAX_BROADCAST_ROWS = 2_000_000
+# Size, as Spark estimates it from the files behind the plan, below which no row count is needed
+# (the same bound Spark uses for its own automatic broadcast joins).
+MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 
 
-def checked_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``dim`` only when its row count is within ``max_rows``.
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate for the optimized plan (file sizes scaled by projections)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    Counting a lookup is a metadata-only scan for Parquet; a dimension that has
-    outgrown the bound is joined by shuffle instead of exhausting executor memory.
+
+def checked_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``dim`` only when its size is proven small.
+
+    The planner's size estimate is an upper bound for scans, filters and
+    projections, and costs no job; only when it exceeds ``max_bytes`` are the
+    rows counted. A dimension that has outgrown both bounds is joined by
+    shuffle instead of exhausting executor memory.
     """
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    if estimated_bytes(dim) <= max_bytes:
+        return F.broadcast(dim)
+    return F.broadcast(dim) if dim.count() <= max_rows else dim
 
 
 def join_inner_lookup(fact: DataFrame, dim: DataFrame, on, checked: bool = True) -> DataFrame:

@@ -376,8 +376,10 @@ def upsert_fact(spark: SparkSession, fact_path: str, source: DataFrame, key: str
 
 def trip_fact_incremental_job(spark: SparkSession, root: str, first_cut: str = "2024-07-01") -> DataFrame:
     """First run on trips before ``first_cut``, second run on all trips; returns the fact."""
-    fact_path = f"{run_dir(spark, 'fct_trips_incremental')}/fct_trips"
-    full = star_fact(spark, root)
+    base = run_dir(spark, "fct_trips_incremental")
+    fact_path = f"{base}/fct_trips"
+    # The cleaned, zoned trips are the source of both runs; build them once.
+    full = materialize_table(star_fact(spark, root), f"{base}/source_trips")
     upsert_fact(spark, fact_path, full.where(F.col("pickup_datetime") < _ts(first_cut)))
     result = upsert_fact(spark, fact_path, full)
     return result.select(*[c for c, _ in star.FACT_CONTRACT])

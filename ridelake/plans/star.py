@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.casts import MONEY, safe_cast, strict_cast, to_money
+from ridelake.functions.casts import MONEY, ansi_enabled, safe_cast, strict_cast, to_money
 from ridelake.functions.codes import VENDOR_NAMES, decode_codes
 from ridelake.functions.hashing import surrogate_key
 from ridelake.functions.time import minutes_between, month_of
@@ -51,15 +51,16 @@ def stage_green(raw: DataFrame, window: tuple | None = None) -> DataFrame:
     src = raw.where(F.col("VendorID").isNotNull())
     if window:
         src = filter_interval(src, "lpep_pickup_datetime", *window)
+    ansi = ansi_enabled()
     return src.select(
-        strict_cast("VendorID", "int").alias("vendor_id"),
+        strict_cast("VendorID", "int", ansi).alias("vendor_id"),
         safe_cast("RatecodeID", "int").alias("rate_code_id"),
-        strict_cast("PULocationID", "int").alias("pickup_location_id"),
-        strict_cast("DOLocationID", "int").alias("dropoff_location_id"),
+        strict_cast("PULocationID", "int", ansi).alias("pickup_location_id"),
+        strict_cast("DOLocationID", "int", ansi).alias("dropoff_location_id"),
         F.col("lpep_pickup_datetime").cast("timestamp_ntz").alias("pickup_datetime"),
         F.col("lpep_dropoff_datetime").cast("timestamp_ntz").alias("dropoff_datetime"),
         F.col("store_and_fwd_flag").cast("string").alias("store_and_fwd_flag"),
-        strict_cast("passenger_count", "int").alias("passenger_count"),
+        strict_cast("passenger_count", "int", ansi).alias("passenger_count"),
         to_money("trip_distance").alias("trip_distance"),
         safe_cast("trip_type", "int").alias("trip_type"),
         *[to_money(c).alias(c) for c in GREEN_MONEY],
@@ -72,18 +73,19 @@ def stage_yellow(raw: DataFrame, window: tuple | None = None) -> DataFrame:
     src = raw.where(F.col("VendorID").isNotNull())
     if window:
         src = filter_interval(src, "tpep_pickup_datetime", *window)
+    ansi = ansi_enabled()
     return src.select(
-        strict_cast("VendorID", "int").alias("vendor_id"),
-        strict_cast("RatecodeID", "int").alias("rate_code_id"),
-        strict_cast("PULocationID", "int").alias("pickup_location_id"),
-        strict_cast("DOLocationID", "int").alias("dropoff_location_id"),
+        strict_cast("VendorID", "int", ansi).alias("vendor_id"),
+        strict_cast("RatecodeID", "int", ansi).alias("rate_code_id"),
+        strict_cast("PULocationID", "int", ansi).alias("pickup_location_id"),
+        strict_cast("DOLocationID", "int", ansi).alias("dropoff_location_id"),
         F.col("tpep_pickup_datetime").cast("timestamp_ntz").alias("pickup_datetime"),
         F.col("tpep_dropoff_datetime").cast("timestamp_ntz").alias("dropoff_datetime"),
         F.col("store_and_fwd_flag").cast("string").alias("store_and_fwd_flag"),
-        strict_cast("passenger_count", "int").alias("passenger_count"),
+        strict_cast("passenger_count", "int", ansi).alias("passenger_count"),
         to_money("trip_distance").alias("trip_distance"),
         *[to_money(c).alias(c) for c in YELLOW_MONEY],
-        strict_cast("payment_type", "int").alias("payment_type"),
+        strict_cast("payment_type", "int", ansi).alias("payment_type"),
     )
 
 
@@ -92,12 +94,13 @@ def stage_fhv(raw: DataFrame, window: tuple | None = None) -> DataFrame:
     src = raw.where(F.col("dispatching_base_num").isNotNull())
     if window:
         src = filter_interval(src, "pickup_datetime", *window)
+    ansi = ansi_enabled()
     return src.select(
         F.col("dispatching_base_num").cast("string"),
         F.col("pickup_datetime").cast("timestamp_ntz"),
         F.col("dropoff_datetime").cast("timestamp_ntz"),
-        strict_cast("PUlocationID", "int").alias("pickup_location_id"),
-        strict_cast("DOlocationID", "int").alias("dropoff_location_id"),
+        strict_cast("PUlocationID", "int", ansi).alias("pickup_location_id"),
+        strict_cast("DOlocationID", "int", ansi).alias("dropoff_location_id"),
         safe_cast("sr_flag", "int").alias("sr_flag"),
         F.col("affiliated_base_number").cast("string"),
     )

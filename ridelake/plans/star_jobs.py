@@ -86,8 +86,9 @@ def monthly_zone_revenue_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_data_tests_job(spark: SparkSession, root: str) -> DataFrame:
-    """The fact's nine declared tests; the run fails if any fails."""
-    fact = trip_fact(spark, root)
+    """Build the fact, then run its nine declared tests on the stored table; the run fails
+    if any test fails. The tests read the written fact instead of rebuilding it per test."""
+    fact = materialize_table(trip_fact(spark, root), f"{run_dir(spark, 'fact_tests')}/fct_trips")
     return assert_checks_pass(run_checks(fact, fact_tests(fact, zone_dimension(spark, root))))
 
 
@@ -197,3 +198,30 @@ def monthly_trip_total(mart: DataFrame, service: str = "Green", year: int = 2023
 def monthly_trip_total_job(spark: SparkSession, root: str, service: str = "Green",
                            year: int = 2023, month: int = 10) -> DataFrame:
     return monthly_trip_total(star.monthly_zone_revenue(trip_fact(spark, root)), service, year, month)
+
+
+def vendor_monthly_kpis(fact: DataFrame) -> DataFrame:
+    """Per vendor and pickup month: trips, revenue, fare per mile over trips with a positive
+    distance, and the share of trips paid by card (payment code 1)."""
+    positive = F.col("trip_distance") > 0
+    return (fact.groupBy("vendor_id", month_of("pickup_datetime").alias("pickup_month"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.sum("total_amount").cast("decimal(28,3)").alias("revenue"),
+                 F.try_divide(F.sum(F.when(positive, F.col("fare_amount"))).cast("double"),
+                              F.sum(F.when(positive, F.col("trip_distance"))).cast("double")).alias("fare_per_mile"),
+                 (F.count_if(F.col("payment_type") == 1).cast("double") / F.count(F.lit(1))).alias("card_share")))
+
+
+def vendor_monthly_kpis_job(spark: SparkSession, root: str) -> DataFrame:
+    return vendor_monthly_kpis(trip_fact(spark, root))
+
+
+def hot_zone_hourly_profile(fact: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup zone name ('Unknown Zone' when missing) and hour of day."""
+    return (fact.groupBy(F.coalesce(F.col("pickup_zone"), F.lit(star.UNKNOWN_ZONE)).alias("pickup_zone"),
+                         F.hour("pickup_datetime").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").cast("decimal(28,3)").alias("revenue")))
+
+
+def hot_zone_hourly_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return hot_zone_hourly_profile(trip_fact(spark, root))

@@ -218,3 +218,20 @@ FACT_CONTRACT_CHECK_SQL = """
 SELECT CAST(NULL AS VARCHAR) AS column_name, CAST(NULL AS VARCHAR) AS expected_type,
        CAST(NULL AS VARCHAR) AS actual_type WHERE false
 """
+
+# Vendor KPIs per pickup month.
+VENDOR_MONTHLY_KPIS_SQL = f"""
+SELECT vendor_id, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, count(*) AS trips,
+       CAST(sum(total_amount) AS DECIMAL(28,3)) AS revenue,
+       CAST(sum(fare_amount) FILTER (WHERE trip_distance > 0) AS DOUBLE)
+         / nullif(CAST(sum(trip_distance) FILTER (WHERE trip_distance > 0) AS DOUBLE), 0) AS fare_per_mile,
+       CAST(count(*) FILTER (WHERE payment_type = 1) AS DOUBLE) / count(*) AS card_share
+FROM ({TRIP_FACT_SQL}) f GROUP BY 1, 2
+"""
+
+# Trips and revenue per pickup zone and hour of day.
+HOT_ZONE_HOURLY_PROFILE_SQL = f"""
+SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone, CAST(hour(pickup_datetime) AS INTEGER) AS hour,
+       count(*) AS trips, CAST(sum(total_amount) AS DECIMAL(28,3)) AS revenue
+FROM ({TRIP_FACT_SQL}) f GROUP BY 1, 2
+"""

@@ -25,6 +25,8 @@ STAR_CASES = [
     (star_jobs.top_revenue_zones_job, star_sql.TOP_REVENUE_ZONES_SQL),
     (star_jobs.monthly_trip_total_job, star_sql.MONTHLY_TRIP_TOTAL_SQL),
     (star_jobs.dim_zones_job, star_sql.DIM_ZONES_SQL),
+    (star_jobs.vendor_monthly_kpis_job, star_sql.VENDOR_MONTHLY_KPIS_SQL),
+    (star_jobs.hot_zone_hourly_profile_job, star_sql.HOT_ZONE_HOURLY_PROFILE_SQL),
 ]
 
 ANALYTIC_CASES = [
