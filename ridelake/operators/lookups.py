@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.operators.sizing import estimated_bytes
+
 # Largest dimension we ship to every executor; beyond it the join shuffles.
 MAX_BROADCAST_ROWS = 2_000_000
 # Size, as Spark estimates it from the files behind the plan, below which no row count is needed
@@ -14,11 +16,6 @@ MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's size estimate for the optimized plan (file sizes scaled by projections)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def checked_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                       max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Broadcast ``dim`` only when its size is proven small.

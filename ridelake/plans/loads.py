@@ -19,6 +19,7 @@ from ridelake.functions.hashing import row_hash
 from ridelake.functions.time import day_of, month_of
 from ridelake.operators.filters import _ts, conform_columns, filter_interval
 from ridelake.operators.lookups import checked_broadcast
+from ridelake.operators.sizing import distribute_for_partitioned_write
 from ridelake.operators.merge import after_high_water, merge_insert_only, replace_interval
 from ridelake.operators.ordering import dedup_first, timestamp_order_key
 from ridelake.plans import star
@@ -141,7 +142,7 @@ def convert_periods(spark: SparkSession, source: DataFrame, out_path: str,
     done = partition_values(spark, out_path, "period")
     with_period = source.withColumn("period", F.regexp_extract(F.col(file_col), r"(\d{4}-\d{2})", 1))
     todo = with_period.where(~F.col("period").isin(done)) if done else with_period
-    todo.repartition("period").write.mode("append").partitionBy("period").parquet(out_path)
+    distribute_for_partitioned_write(todo, ["period"]).write.mode("append").partitionBy("period").parquet(out_path)
     schema = with_period.schema
     return spark.read.schema(schema).parquet(out_path)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.time import day_of
+from ridelake.operators.sizing import distribute_for_partitioned_write
 
 
 def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
@@ -49,11 +50,12 @@ def write_partitioned(df: DataFrame, path: str, ts: str, day_col: str = "pickup_
                       mode: str = "overwrite") -> None:
     """Daily partitions from a timestamp.
 
-    Rows are shuffled by day first, so each task writes whole days and a day
-    lands in one file instead of one file per input split.
+    Rows are shuffled by day first, so each task writes whole days instead of
+    every task writing a small file into every day (see
+    ``distribute_for_partitioned_write`` for how hot days are split).
     """
     dated = df.withColumn(day_col, day_of(ts))
-    dated.repartition(day_col).write.mode(mode).partitionBy(day_col).parquet(path)
+    distribute_for_partitioned_write(dated, [day_col]).write.mode(mode).partitionBy(day_col).parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, ts: str, cluster_by: Sequence[str],
@@ -64,7 +66,7 @@ def write_clustered(df: DataFrame, path: str, ts: str, cluster_by: Sequence[str]
     clustering column skips row groups inside the chosen days.
     """
     dated = df.withColumn(day_col, day_of(ts))
-    (dated.repartition(day_col).sortWithinPartitions(day_col, *cluster_by)
+    (distribute_for_partitioned_write(dated, [day_col]).sortWithinPartitions(day_col, *cluster_by)
      .write.mode(mode).partitionBy(day_col).parquet(path))
 
 
@@ -79,7 +81,7 @@ def save_catalog_table(df: DataFrame, name: str, partition_by: Sequence[str] | N
     """Create or replace a catalog table from a query (the full refresh)."""
     data = df
     if partition_by:
-        data = data.repartition(*partition_by)
+        data = distribute_for_partitioned_write(data, partition_by)
     if sort_by:
         data = data.sortWithinPartitions(*(list(partition_by or []) + list(sort_by)))
     writer = data.write.mode(mode).format("parquet")
