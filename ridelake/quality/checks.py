@@ -1,7 +1,8 @@
 """Data tests. Each check returns its violating rows; an empty result passes.
 
 ``run_checks`` evaluates many checks on one table in a single aggregate pass
-(row checks) plus one grouped pass per uniqueness test.
+(row checks and relationships to small parents) plus one grouped pass per
+uniqueness test.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ridelake.operators.lookups import MAX_BROADCAST_BYTES
+from ridelake.operators.sizing import estimated_bytes
+
 
 class DataTestFailure(RuntimeError):
     """Raised when a run of data tests has failures."""
@@ -109,16 +113,29 @@ RESULT_SCHEMA = StructType([StructField("test", StringType()), StructField("fail
 def run_checks(df: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     """One row per test: the failing row count and 'pass' or 'fail'.
 
-    All row-level tests share one aggregate over the table; grouped tests
-    (uniqueness, relationships) each add one aggregate.
+    Row-level tests and relationship tests against a parent of proven small
+    size share one aggregate over the table (each parent's keys are broadcast
+    and left-joined); uniqueness tests, and relationships to a large parent,
+    add one aggregate each.
     """
+    def small_parent(t: DataTest) -> bool:
+        return t.kind == "relationships" and estimated_bytes(t.parent) <= MAX_BROADCAST_BYTES
+
     row_tests = [t for t in tests if _row_condition(t) is not None]
-    grouped = [t for t in tests if _row_condition(t) is None]
+    joined_tests = [t for t in tests if small_parent(t)]
+    grouped = [t for t in tests if _row_condition(t) is None and not small_parent(t)]
     parts = []
-    if row_tests:
-        agg = df.agg(*[F.count_if(_row_condition(t)).alias(f"t{i}") for i, t in enumerate(row_tests)])
-        stack = ", ".join(f"'{t.name}', t{i}" for i, t in enumerate(row_tests))
-        parts.append(agg.selectExpr(f"stack({len(row_tests)}, {stack}) as (test, failures)"))
+    if row_tests or joined_tests:
+        wide = df
+        conds = [(t.name, _row_condition(t)) for t in row_tests]
+        for i, t in enumerate(joined_tests):
+            marker = f"__parent{i}"
+            keys = F.broadcast(t.parent.select(F.col(t.parent_field).alias(marker)).distinct())
+            wide = wide.join(keys, wide[t.column] == keys[marker], "left")
+            conds.append((t.name, F.col(t.column).isNotNull() & F.col(marker).isNull()))
+        agg = wide.agg(*[F.count_if(c).alias(f"t{i}") for i, (_, c) in enumerate(conds)])
+        stack = ", ".join(f"'{name}', t{i}" for i, (name, _) in enumerate(conds))
+        parts.append(agg.selectExpr(f"stack({len(conds)}, {stack}) as (test, failures)"))
     parts.extend(_failures(df, t) for t in grouped)
     if not parts:
         return df.sparkSession.createDataFrame([], RESULT_SCHEMA)
