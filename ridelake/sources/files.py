@@ -8,9 +8,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from ridelake.operators.sizing import distribute_for_partitioned_write
 from ridelake.session import ensure_utc
+from ridelake.sinks.paths import partition_values
 
 # The declared columns of a yellow monthly file, in file order.
 YELLOW_SCHEMA_DDL = (
@@ -71,8 +73,11 @@ def external_table(spark: SparkSession, name: str, fmt: str, globs: Sequence[str
     return spark.table(name)
 
 
-def list_files(spark: SparkSession, pattern: str) -> list[str]:
-    """Files matching a glob on any Hadoop file system (listing happens on the driver)."""
+def list_files(spark: SparkSession, pattern: str, folders: bool = False) -> list[str]:
+    """Paths matching a glob on any Hadoop file system (listing happens on the driver).
+
+    Only files by default; with ``folders`` also folders (datasets written by Spark).
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(pattern)
@@ -80,7 +85,7 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     statuses = fs.globStatus(path)
     if statuses is None:
         return []
-    return sorted(str(s.getPath().toString()) for s in statuses if s.isFile())
+    return sorted(str(s.getPath().toString()) for s in statuses if folders or s.isFile())
 
 
 def scan_drifting_parquet(spark: SparkSession, patterns: Sequence[str] | str) -> DataFrame | None:
@@ -130,7 +135,6 @@ def _wider(a, b):
     ra, rb = _RANK.get(a.simpleString()), _RANK.get(b.simpleString())
     if ra is not None and rb is not None:
         return a if ra >= rb else b
-    from pyspark.sql.types import StringType
     return StringType()
 
 
@@ -164,7 +168,8 @@ def scan_periods(spark: SparkSession, root: str, services: Sequence[str], start:
     for service in services:
         paths = []
         for y, m in months_between_inclusive(start, end):
-            paths.extend(list_files(spark, f"{root.rstrip('/')}/{period_file_name(service, y, m, suffix)}"))
+            name = period_file_name(service, y, m, suffix)
+            paths.extend(list_files(spark, f"{root.rstrip('/')}/{name}", folders=True))
         if paths:
             out[service] = spark.read.parquet(*paths)
     return out
@@ -189,3 +194,19 @@ def scan_jdbc(spark: SparkSession, url: str, query: str, properties: dict | None
     else:
         reader = reader.option("query", query)
     return reader.load()
+
+
+def csv_to_parquet(spark: SparkSession, src_glob: str, dst: str, schema,
+                   period_pattern: str = r"(\d{4}-\d{2})") -> DataFrame:
+    """Convert monthly CSV files (plain or gzip) to Parquet partitioned by ``period``.
+
+    The period comes from each file's name; periods already present under
+    ``dst`` are not read again. Gzip files cannot be split, so converting early
+    lets later jobs read in parallel. Returns the whole converted dataset.
+    """
+    done = set(partition_values(spark, dst, "period"))
+    rows = scan_csv_typed(spark, src_glob, schema).withColumn(
+        "period", F.regexp_extract(F.col("_metadata.file_name"), period_pattern, 1))
+    todo = rows.where(~F.col("period").isin(list(done))) if done else rows
+    distribute_for_partitioned_write(todo, ["period"]).write.mode("append").partitionBy("period").parquet(dst)
+    return spark.read.parquet(dst)

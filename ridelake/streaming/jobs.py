@@ -20,7 +20,7 @@ from ridelake.sinks.tables import ensure_database, overwrite_partitions
 from ridelake.sources import tables as T
 from ridelake.streaming import messages as M
 from ridelake.streaming import windows as W
-from ridelake.streaming.sinks import (BATCH, append_sink, read_result, sessions_sink, store_batch,
+from ridelake.streaming.sinks import (BATCH, append_sink, read_result, sessions_sink, upsert_sink,
                                       windowed_sink)
 from ridelake.streaming.source import read_message_stream, spool_message_log
 
@@ -179,19 +179,7 @@ def late_event_policy_job(spark: SparkSession, root: str, size: str = "1 hour",
            .agg(F.count(F.lit(1)).alias("num_trips"))
            .select(F.col("w.start").alias("window_start"), "pulocationid", "num_trips"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("window_date", F.to_date("window_start"))
-        old = read_parquet_if_exists(spark, dropped)
-        if old is not None:
-            dates = b.select("window_date").distinct()
-            kept = (old.join(dates, "window_date", "left_semi")
-                    .join(b.select("window_start", "pulocationid"),
-                          [old["window_start"] == b["window_start"],
-                           old["pulocationid"].eqNullSafe(b["pulocationid"])], "left_anti"))
-            b = kept.unionByName(b)
-        staged = f"{dropped}__staged_{batch_id}"
-        b.write.mode("overwrite").parquet(staged)
-        overwrite_partitions(spark.read.parquet(staged), dropped, ["window_date"])
+    upsert = upsert_sink(dropped, ["window_start", "pulocationid"], "window_date", F.to_date("window_start"))
 
     writer = agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", f"{base}/ckpt_drop")
     writer.trigger(availableNow=True).start().awaitTermination()

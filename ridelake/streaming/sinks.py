@@ -156,3 +156,27 @@ def append_sink(table_path: str, rejects_path: str | None = None,
         finally:
             batch.unpersist()
     return run
+
+
+def upsert_sink(table_path: str, keys: list[str], partition_col: str, partition_expr):
+    """A ``foreachBatch`` function keeping one row per key in a partitioned table.
+
+    Each batch's rows replace stored rows with the same key; only the
+    partitions the batch touches are rewritten (staged, then swapped in by
+    dynamic partition overwrite), so replaying a batch leaves the same table.
+    Keys must not change partition (e.g. partition by the window's date).
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.withColumn(partition_col, partition_expr)
+        old = read_parquet_if_exists(spark, table_path)
+        if old is not None:
+            touched = new.select(partition_col).distinct()
+            kept = (old.join(checked_broadcast(touched), partition_col, "left_semi")
+                    .join(new.select(*keys), [old[k].eqNullSafe(new[k]) for k in keys], "left_anti"))
+            new = kept.unionByName(new)
+        staged = f"{table_path}__staged_{int(batch_id)}"
+        new.write.mode("overwrite").parquet(staged)
+        overwrite_partitions(spark.read.parquet(staged), table_path, [partition_col])
+        remove_own_dir(spark, staged)
+    return run

@@ -59,3 +59,10 @@ def read_message_stream(spark: SparkSession, log_dir: str | None = None, files_p
         return reader.load().select(*[F.col(f.name) for f in MESSAGE_SCHEMA.fields])
     return (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .parquet(f"{log_dir}/segment-*"))
+
+
+def with_event_time(df: DataFrame, col: str, delay: str = "5 seconds", parse=None) -> DataFrame:
+    """Add ``event_time`` (an instant, UTC) from ``col`` and declare a watermark ``delay`` behind
+    the largest event time seen. ``parse`` turns the column into a timestamp (default: cast)."""
+    t = parse(F.col(col)) if parse else F.col(col).cast("timestamp")
+    return df.withColumn("event_time", t.cast("timestamp")).withWatermark("event_time", delay)
