@@ -10,22 +10,20 @@ job never reads and overwrites the same files in one step.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.hashing import row_hash
-from ridelake.functions.time import day_of, month_of
+from ridelake.functions.time import month_of
 from ridelake.operators.filters import _ts, conform_columns, filter_interval
 from ridelake.operators.lookups import checked_broadcast
 from ridelake.operators.sizing import distribute_for_partitioned_write
-from ridelake.operators.merge import after_high_water, merge_insert_only, replace_interval
+from ridelake.operators.merge import after_high_water, merge_insert_only
 from ridelake.operators.ordering import dedup_first, timestamp_order_key
 from ridelake.plans import star
 from ridelake.quality.checks import DataTest, run_checks
 from ridelake.session import run_dir
-from ridelake.sinks.paths import partition_values, path_exists, read_parquet_if_exists, remove_own_dir
+from ridelake.sinks.paths import partition_values, read_parquet_if_exists, remove_own_dir
 from ridelake.sinks.tables import ensure_database, materialize_table, overwrite_partitions
 from ridelake.sources import tables as T
 from ridelake.sources.files import YELLOW_SCHEMA_DDL, period_file_name, select_periods

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ridelake.session import run_dir
 from ridelake.sinks.paths import read_parquet_if_exists
-from ridelake.sinks.tables import ensure_database, overwrite_partitions
+from ridelake.sinks.tables import ensure_database
 from ridelake.sources import tables as T
 from ridelake.streaming import messages as M
 from ridelake.streaming import windows as W
