@@ -74,6 +74,34 @@ def tag_load_rows(rows: DataFrame, service: str = "yellow", file_col: str = "sou
         *[F.col(c).cast("string").alias(c) if c in TEXT_CODES else F.col(c) for c in body])
 
 
+PICKUP_MONTH = "pickup_month"
+# Stands for a missing pickup time in the month partition column.
+NO_PICKUP_MONTH = "1900-01-01"
+
+
+def _with_pickup_month(rows: DataFrame, service: str) -> DataFrame:
+    pickup = LOAD_HASH_COLUMNS[service][1]
+    return rows.withColumn(PICKUP_MONTH, F.coalesce(month_of(pickup), F.lit(NO_PICKUP_MONTH).cast("date")))
+
+
+def insert_unseen(spark: SparkSession, staged: DataFrame, target_path: str) -> DataFrame:
+    """Append staged rows whose hash the target lacks; returns the target.
+
+    The target is partitioned by pickup month. Equal hashes imply equal pickup
+    times, hence equal months, so only the target months present in the staged
+    rows are read (static partition pruning on a short list of months) instead
+    of shuffling the hash of every row ever loaded.
+    """
+    target = read_parquet_if_exists(spark, target_path)
+    if target is not None:
+        months = [r[0] for r in staged.select(PICKUP_MONTH).distinct().collect()]
+        target = target.where(F.col(PICKUP_MONTH).isin(months))
+    new = merge_insert_only(target, staged, ["unique_row_id", PICKUP_MONTH])
+    distribute_for_partitioned_write(new, [PICKUP_MONTH]).write.mode("append") \
+        .partitionBy(PICKUP_MONTH).parquet(target_path)
+    return spark.read.parquet(target_path).drop(PICKUP_MONTH)
+
+
 def load_period(spark: SparkSession, source: DataFrame, target_path: str, staging_path: str,
                 service: str, year: int, month: int, file_col: str = "source_file") -> DataFrame:
     """The monthly load: stage one month file, tag it, insert rows with unseen hashes.
@@ -83,13 +111,9 @@ def load_period(spark: SparkSession, source: DataFrame, target_path: str, stagin
     are all inserted.
     """
     name = period_file_name(service, year, month)
-    staged = tag_load_rows(source.where(F.col(file_col) == name), service, file_col)
+    staged = _with_pickup_month(tag_load_rows(source.where(F.col(file_col) == name), service, file_col), service)
     staged.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    target = read_parquet_if_exists(spark, target_path)
-    new = merge_insert_only(target, staged, ["unique_row_id"])
-    new.write.mode("append").parquet(target_path)
-    return spark.read.parquet(target_path)
+    return insert_unseen(spark, spark.read.parquet(staging_path), target_path)
 
 
 def monthly_load_job(spark: SparkSession, root: str, service: str = "yellow", year: int = 2024,
@@ -106,7 +130,10 @@ def backfill(spark: SparkSession, source: DataFrame, target_path: str, service:
 
     Equal to loading the months one at a time in order: a row is kept only from
     the earliest file (in period order) that holds its hash, with all copies in
-    that file, and only if the target does not already hold the hash.
+    that file, and only if the target does not already hold the hash. The
+    earliest file per hash is a grouped minimum (combined on each partition
+    before the shuffle); a hash held by a huge number of copies is split by
+    adaptive skew handling in the semi join.
     """
     rows = tag_load_rows(select_periods(source, service, first, last, file_col), service, file_col)
     period = F.regexp_extract(F.col("filename"), r"(\d{4}-\d{2})", 1)
@@ -114,10 +141,7 @@ def backfill(spark: SparkSession, source: DataFrame, target_path: str, service:
                 .groupBy("unique_row_id").agg(F.min("__p").alias("__p")))
     keep = (rows.withColumn("__p", period)
             .join(earliest, ["unique_row_id", "__p"], "left_semi").drop("__p"))
-    target = read_parquet_if_exists(spark, target_path)
-    new = merge_insert_only(target, keep, ["unique_row_id"])
-    new.write.mode("append").parquet(target_path)
-    return spark.read.parquet(target_path)
+    return insert_unseen(spark, _with_pickup_month(keep, service), target_path)
 
 
 def backfill_periods_job(spark: SparkSession, root: str, service: str = "yellow",
