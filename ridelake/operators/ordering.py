@@ -9,18 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def dedup_first(df: DataFrame, keys: Sequence[str], order_key: Column) -> DataFrame:
+def dedup_first(df: DataFrame, keys: Sequence[str], order_key: Column, deterministic: bool = True) -> DataFrame:
     """Keep the row with the smallest ``order_key`` per key.
 
     Implemented as ``min_by`` in a grouped aggregate, which Spark runs partially
     on each partition before the shuffle: a key holding a large share of the
     rows still moves one row per partition. ``order_key`` should be one
-    orderable scalar (see ``timestamp_order_key``); among rows that tie on it,
-    any one is kept.
+    orderable scalar (see ``timestamp_order_key``). Rows that tie on it are
+    ordered by a 64-bit hash of their other columns, so reruns and incremental
+    builds keep the same row.
     """
     cols = df.columns
     others = [c for c in cols if c not in keys]
-    first = df.groupBy(*keys).agg(F.min_by(F.struct(*others), order_key).alias("__first"))
+    ordering = F.struct(order_key, F.xxhash64(*others)) if deterministic else order_key
+    first = df.groupBy(*keys).agg(F.min_by(F.struct(*others), ordering).alias("__first"))
     return first.select(*[F.col(k) if k in keys else F.col(f"__first.{k}").alias(k) for k in cols])
 
 

@@ -173,3 +173,12 @@ def test_freshness_grades(spark):
     assert check_freshness(df, "t", ts("2024-12-31 00:00:00")).first()["status"] == "pass"
     assert check_freshness(df, "t", ts("2024-12-31 00:00:01")).first()["status"] == "warn"
     assert check_freshness(df, "t", ts("2025-01-01 00:00:01")).first()["status"] == "error"
+
+
+def test_incremental_fact_equals_full_build_with_ties(spark, odd_dir):
+    """The odd tables hold trip keys whose earliest dropoffs tie; both builds keep the same row."""
+    full = loads.star_fact(spark, odd_dir)
+    inc = loads.trip_fact_incremental_job(spark, odd_dir)
+    cols = [c for c, _ in star.FACT_CONTRACT]
+    assert bag(inc, cols) == bag(full, cols)
+    assert bag(loads.star_fact(spark, odd_dir), cols) == bag(full, cols)
