@@ -180,3 +180,12 @@ SELECT passenger_count, trip_distance, CAST(PULocationID AS VARCHAR) AS PULocati
        fare_amount, tolls_amount, tip_amount
 FROM yellow_trips WHERE fare_amount != 0
 """
+
+# Columns of the yellow table with positions and Spark type names, and its row count.
+DESCRIBE_TABLE_SQL = """
+SELECT column_name, CAST(ordinal_position AS INTEGER) AS position,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS data_type,
+       (SELECT count(*) FROM yellow_trips) AS row_count
+FROM information_schema.columns WHERE table_name = 'yellow_trips'
+"""

@@ -17,6 +17,7 @@ CASES = [
     (loads.interval_trip_ingest_job, loads_sql.INTERVAL_TRIP_INGEST_SQL),
     (loads.daily_trip_report_job, loads_sql.DAILY_TRIP_REPORT_SQL),
     (layout.validate_load_job, loads_sql.VALIDATE_LOAD_SQL),
+    (layout.describe_table_job, loads_sql.DESCRIBE_TABLE_SQL),
     (layout.source_freshness_job, loads_sql.SOURCE_FRESHNESS_SQL),
     (layout.api_rides_ingest_job, loads_sql.API_RIDES_INGEST_SQL),
     (layout.api_ride_summary_job, loads_sql.API_RIDE_SUMMARY_SQL),
