@@ -235,3 +235,68 @@ SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone, CAST(hour(pickup_da
        count(*) AS trips, CAST(sum(total_amount) AS DECIMAL(28,3)) AS revenue
 FROM ({TRIP_FACT_SQL}) f GROUP BY 1, 2
 """
+
+
+def _not_null(model: str, rel: str, col: str) -> str:
+    return f"SELECT '{model}.not_null:{col}' AS test, count(*) FILTER (WHERE {col} IS NULL) AS failures FROM {rel}"
+
+
+def _unique(model: str, rel: str, col: str) -> str:
+    return (f"SELECT '{model}.unique:{col}', (SELECT count(*) FROM (SELECT {col} FROM {rel} "
+            f"WHERE {col} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))")
+
+
+def _accepted(model: str, rel: str, col: str) -> str:
+    return (f"SELECT '{model}.accepted_values:{col}', count(*) FILTER "
+            f"(WHERE {col} IS NOT NULL AND {col} NOT IN ('Green', 'Yellow')) FROM {rel}")
+
+
+def _related(model: str, rel: str, col: str) -> str:
+    return (f"SELECT '{model}.relationships:{col}', count(*) FILTER (WHERE {col} IS NOT NULL AND {col} "
+            f"NOT IN (SELECT location_id FROM dz WHERE location_id IS NOT NULL)) FROM {rel}")
+
+
+# All 34 declared tests of the models and seeds.
+ALL_MODEL_DATA_TESTS_SQL = f"""
+WITH sg AS ({STAGE_GREEN_SQL}), sy AS ({STAGE_YELLOW_SQL}), sf AS ({STAGE_FHV_SQL}),
+it AS ({CLEAN_TRIPS_SQL}), ft AS ({TRIP_FACT_SQL}), dz AS ({DIM_ZONES_SQL}), dv AS ({DIM_VENDORS_SQL}),
+mr AS ({MONTHLY_ZONE_REVENUE_SQL}), t AS (
+  {_not_null('stg_fhv', 'sf', 'pickup_datetime')}
+  UNION ALL {_not_null('stg_green', 'sg', 'vendor_id')}
+  UNION ALL {_not_null('stg_green', 'sg', 'pickup_datetime')}
+  UNION ALL {_not_null('stg_yellow', 'sy', 'vendor_id')}
+  UNION ALL {_not_null('stg_yellow', 'sy', 'pickup_datetime')}
+  UNION ALL {_unique('int_trips', 'it', 'trip_id')}
+  UNION ALL {_not_null('int_trips', 'it', 'trip_id')}
+  UNION ALL {_not_null('int_trips', 'it', 'vendor_id')}
+  UNION ALL {_not_null('int_trips', 'it', 'service_type')}
+  UNION ALL {_accepted('int_trips', 'it', 'service_type')}
+  UNION ALL {_not_null('int_trips', 'it', 'pickup_datetime')}
+  UNION ALL {_not_null('int_trips', 'it', 'total_amount')}
+  UNION ALL {_unique('dim_zones', 'dz', 'location_id')}
+  UNION ALL {_not_null('dim_zones', 'dz', 'location_id')}
+  UNION ALL {_unique('dim_vendors', 'dv', 'vendor_id')}
+  UNION ALL {_not_null('dim_vendors', 'dv', 'vendor_id')}
+  UNION ALL {_unique('fct_trips', 'ft', 'trip_id')}
+  UNION ALL {_not_null('fct_trips', 'ft', 'trip_id')}
+  UNION ALL {_not_null('fct_trips', 'ft', 'vendor_id')}
+  UNION ALL {_not_null('fct_trips', 'ft', 'service_type')}
+  UNION ALL {_not_null('fct_trips', 'ft', 'pickup_datetime')}
+  UNION ALL {_not_null('fct_trips', 'ft', 'total_amount')}
+  UNION ALL {_accepted('fct_trips', 'ft', 'service_type')}
+  UNION ALL {_related('fct_trips', 'ft', 'pickup_location_id')}
+  UNION ALL {_related('fct_trips', 'ft', 'dropoff_location_id')}
+  UNION ALL SELECT 'fct_monthly_zone_revenue.unique_combination:pickup_zone+revenue_month+service_type',
+    (SELECT count(*) FROM (SELECT 1 FROM mr GROUP BY pickup_zone, revenue_month, service_type HAVING count(*) > 1))
+  UNION ALL {_not_null('fct_monthly_zone_revenue', 'mr', 'pickup_zone')}
+  UNION ALL {_not_null('fct_monthly_zone_revenue', 'mr', 'revenue_month')}
+  UNION ALL {_not_null('fct_monthly_zone_revenue', 'mr', 'service_type')}
+  UNION ALL {_accepted('fct_monthly_zone_revenue', 'mr', 'service_type')}
+  UNION ALL {_not_null('fct_monthly_zone_revenue', 'mr', 'revenue_monthly_total_amount')}
+  UNION ALL {_not_null('fct_monthly_zone_revenue', 'mr', 'total_monthly_trips')}
+  UNION ALL {_unique('payment_lookup', 'payment_types', 'payment_type')}
+  UNION ALL {_not_null('payment_lookup', 'payment_types', 'payment_type')}
+)
+SELECT test, CAST(failures AS BIGINT) AS failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM t
+"""

@@ -19,6 +19,7 @@ STAR_CASES = [
     (star_jobs.dim_vendors_job, star_sql.DIM_VENDORS_SQL),
     (star_jobs.monthly_zone_revenue_job, star_sql.MONTHLY_ZONE_REVENUE_SQL),
     (star_jobs.fact_data_tests_job, star_sql.FACT_DATA_TESTS_WITH_STATUS_SQL),
+    (star_jobs.all_model_data_tests_job, star_sql.ALL_MODEL_DATA_TESTS_SQL),
     (star_jobs.fact_mart_reconciliation_job, star_sql.FACT_MART_RECONCILIATION_SQL),
     (star_jobs.zone_pair_trip_stats_job, star_sql.ZONE_PAIR_TRIP_STATS_SQL),
     (star_jobs.payment_mix_by_month_job, star_sql.PAYMENT_MIX_BY_MONTH_SQL),
