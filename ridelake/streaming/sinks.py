@@ -132,8 +132,6 @@ def sessions_sink(events_path: str, sessions_path: str, gap: str = "5 minutes"):
             return
         spark = batch.sparkSession
         mine = spark.read.parquet(events_path).where(F.col(BATCH) == int(batch_id))
-        if mine.limit(1).count() == 0:
-            return
         refresh_sessions(spark, events_path, sessions_path, mine)
     return run
 
