@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampNTZType, TimestampType)
+                               TimestampType)
 
 from ridelake.operators.filters import _ts
 
@@ -125,6 +125,3 @@ def quarantine_invalid(df: DataFrame, casts: dict[str, str]) -> tuple[DataFrame,
         "reason", F.concat(F.lit("bad_cast:"), F.col("__reason"))).drop("__reason")
     return good, bad
 
-
-__all__ = ["check_freshness", "validate_load", "write_with_metrics", "partition_stats", "file_stats",
-           "describe_table", "quarantine_invalid", "TimestampNTZType"]

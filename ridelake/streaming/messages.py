@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-from ridelake.functions.time import TEXT_TIME_FORMAT, TEXT_TIME_PATTERN, parse_epoch_or_text, parse_timestamp
+from ridelake.functions.time import TEXT_TIME_FORMAT, parse_epoch_or_text, parse_timestamp
 
 GREEN_TOPIC = "green-rides"
 EPOCH_TOPIC = "rides-epoch"
@@ -168,6 +168,3 @@ def decode_json(messages: DataFrame, schema: StructType = PUBLISHED_RIDE_JSON) -
     """Message values (JSON bytes) to typed columns."""
     return messages.select(F.from_json(F.col("value").cast("string"), schema).alias("m")).select("m.*")
 
-
-__all__ = ["TEXT_TIME_PATTERN", "decode_green_rides", "decode_epoch_rides", "fill_ride_defaults",
-           "encode_json", "decode_json", "rides_table_rows", "rejected", "decodable"]

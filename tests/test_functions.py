@@ -99,3 +99,12 @@ def test_parse_epoch_or_text(spark):
 def test_period_label_pads_month(spark):
     df = spark.createDataFrame([(dt.date(2024, 3, 9),)], "d date")
     assert df.select(period_label("yellow", "d")).first()[0] == "yellow_tripdata_2024-03.csv"
+
+
+def test_quarantine_separates_bad_casts(spark):
+    from ridelake.quality.loads import quarantine_invalid
+    # Text rows made up for the test, one with a malformed number.
+    df = spark.createDataFrame([("1", "2.5"), ("x", "3"), (None, "y")], "a string, b string")
+    good, bad = quarantine_invalid(df, {"a": "int", "b": "double"})
+    assert [tuple(r) for r in good.collect()] == [(1, 2.5)]
+    assert sorted(r["reason"] for r in bad.collect()) == ["bad_cast:a", "bad_cast:b"]
