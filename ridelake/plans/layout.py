@@ -119,18 +119,3 @@ def source_freshness_job(spark: SparkSession, root: str, now: str = "2025-01-01
         out = out.unionByName(p)
     return out
 
-
-# Paged API rides --------------------------------------------------------------------------
-
-def api_rides_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Read the landed API pages up to the first empty or missing page; replace the rides table."""
-    from ridelake.sources.paged_api import pages_until_end, records_from_pages
-    path = f"{run_dir(spark, 'api_rides')}/rides"
-    rides = records_from_pages(pages_until_end(T.api_pages(spark, root)))
-    rides.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def api_ride_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    from ridelake.sources.paged_api import ride_summary
-    return ride_summary(api_rides_ingest_job(spark, root))

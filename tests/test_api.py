@@ -2,7 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from ridelake.plans import layout
+from ridelake.plans import api_rides
 from ridelake.sources import tables as T
 from ridelake.sources.paged_api import (find_last_page, pages_until_end, records_from_pages, ride_summary,
                                         scan_paged_json, snake_case)
@@ -49,7 +49,7 @@ def test_records_drop_all_null_fields_and_keep_repeats(spark):
 
 
 def test_ingest_from_landed_pages(spark, sf001):
-    rides = layout.api_rides_ingest_job(spark, sf001)
+    rides = api_rides.api_rides_ingest_job(spark, sf001)
     assert dict(rides.dtypes)["trip_pickup_date_time"] == "timestamp_ntz"
     pages = T.api_pages(spark, sf001)
     kept = pages_until_end(pages)

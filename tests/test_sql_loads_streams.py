@@ -3,7 +3,7 @@
 import pytest
 
 from ridelake.ml import jobs as ml_jobs
-from ridelake.plans import layout, loads, loads_sql
+from ridelake.plans import api_rides, layout, loads, loads_sql
 from ridelake.streaming import jobs as streams
 from ridelake.streaming import streams_sql
 from tests.helpers import compare, duck
@@ -19,8 +19,8 @@ CASES = [
     (layout.validate_load_job, loads_sql.VALIDATE_LOAD_SQL),
     (layout.describe_table_job, loads_sql.DESCRIBE_TABLE_SQL),
     (layout.source_freshness_job, loads_sql.SOURCE_FRESHNESS_SQL),
-    (layout.api_rides_ingest_job, loads_sql.API_RIDES_INGEST_SQL),
-    (layout.api_ride_summary_job, loads_sql.API_RIDE_SUMMARY_SQL),
+    (api_rides.api_rides_ingest_job, loads_sql.API_RIDES_INGEST_SQL),
+    (api_rides.api_ride_summary_job, loads_sql.API_RIDE_SUMMARY_SQL),
     (ml_jobs.tip_features_job, loads_sql.TIP_FEATURES_SQL),
     (streams.stream_rides_to_table_job, streams_sql.STREAM_RIDES_TO_TABLE_SQL),
     (streams.quarantine_bad_messages_job, streams_sql.QUARANTINE_BAD_MESSAGES_SQL),
