@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analytical questions, with their default parameters."""
+"""Expected-result SQL (DuckDB dialect) for the analytical questions, with their default parameters."""
 
 # Green trips of March 2024 with at most one mile.
 SHORT_TRIP_COUNT_SQL = """

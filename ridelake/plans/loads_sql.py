@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the loading, layout, API and check jobs, with their default parameters."""
+"""Expected-result SQL (DuckDB dialect) for the loading, layout, API and check jobs, with their default parameters."""
 
 from ridelake.plans.star_sql import TRIP_FACT_SQL
 

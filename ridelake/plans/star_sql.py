@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the star-schema jobs.
+"""Expected-result SQL (DuckDB dialect) for the star-schema jobs.
 
 Each constant states, over the raw tables registered as views under their own
 names, what the matching job returns. The tests run both and compare.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stream jobs' final tables.
+"""Expected-result SQL (DuckDB dialect) for the stream jobs' final tables.
 
 Once the whole topic is consumed, every decodable message counts exactly once,
 so each stream result equals one query over the message table. DuckDB's JSON

@@ -1,4 +1,4 @@
-"""Loads, layout, API, feature and stream jobs against their reference SQL at the smallest scale."""
+"""Loads, layout, API, feature and stream jobs against their expected-result SQL at the smallest scale."""
 
 import pytest
 
@@ -34,12 +34,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=lambda x: getattr(x, "__name__", "sql"))
-def test_matches_reference_sql(spark, sf0001, job, sql):
+def test_matches_expected_sql(spark, sf0001, job, sql):
     ok, msg = compare(job(spark, sf0001), duck(sf0001), sql)
     assert ok, msg
 
 
-def test_stream_reference_sql_on_odd_tables(spark, odd_dir):
+def test_stream_expected_sql_on_odd_tables(spark, odd_dir):
     ok, msg = compare(streams.tumbling_zone_counts_job(spark, odd_dir), duck(odd_dir),
                       streams_sql.TUMBLING_ZONE_COUNTS_SQL)
     assert ok, msg

@@ -50,13 +50,13 @@ ANALYTIC_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", STAR_CASES + ANALYTIC_CASES, ids=lambda x: getattr(x, "__name__", "sql"))
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     ok, msg = compare(job(spark, sf001), duck(sf001), sql)
     assert ok, msg
 
 
 @pytest.mark.parametrize("job,sql", STAR_CASES[:4] + ANALYTIC_CASES, ids=lambda x: getattr(x, "__name__", "sql"))
-def test_odd_tables_match_reference_sql(spark, odd_dir, job, sql):
+def test_odd_tables_match_expected_sql(spark, odd_dir, job, sql):
     """The small tables with NULLs, repeated rows and repeated keys."""
     ok, msg = compare(job(spark, odd_dir), duck(odd_dir), sql)
     assert ok, msg
@@ -64,7 +64,7 @@ def test_odd_tables_match_reference_sql(spark, odd_dir, job, sql):
 
 def test_odd_tables_dedup_keeps_one_earliest_candidate(spark, odd_dir):
     """Where several rows tie on the earliest dropoff any one may be kept: check the
-    determined columns against the reference and that each kept row is a candidate."""
+    determined columns against the expected-result SQL and that each kept row is a candidate."""
     cleaned = star_jobs.cleaned_trips(spark, odd_dir)
     determined = "trip_id, vendor_id, service_type, pickup_location_id, pickup_datetime, dropoff_datetime"
     ok, msg = compare(cleaned.selectExpr(*determined.split(", ")), duck(odd_dir),
