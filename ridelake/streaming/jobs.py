@@ -275,12 +275,18 @@ def best_tip_hour_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Publishing -------------------------------------------------------------------------------
 
-def publish_rides(trips: DataFrame, out_path: str, file: str = "green_tripdata_2024-10.csv",
-                  file_col: str = "source_file") -> None:
-    """Write one month of green trips as unkeyed UTF-8 JSON messages (a Kafka sink takes the
-    same key/value columns)."""
+def publish_rides(trips: DataFrame, out_path: str | None = None, file: str = "green_tripdata_2024-10.csv",
+                  file_col: str = "source_file", kafka_options: dict | None = None) -> None:
+    """Publish one month of green trips as unkeyed UTF-8 JSON messages.
+
+    With ``kafka_options`` (``kafka.bootstrap.servers``, ``topic``) the key/value
+    rows go to a Kafka topic; otherwise they are written as Parquet to ``out_path``.
+    """
     msgs = M.encode_json(M.fill_ride_defaults(trips.where(F.col(file_col) == file)))
-    msgs.write.mode("overwrite").parquet(out_path)
+    if kafka_options:
+        msgs.write.format("kafka").options(**kafka_options).save()
+    else:
+        msgs.write.mode("overwrite").parquet(out_path)
 
 
 def publish_rides_job(spark: SparkSession, root: str) -> DataFrame:
