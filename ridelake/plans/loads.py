@@ -10,6 +10,7 @@ job never reads and overwrites the same files in one step.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -383,7 +384,11 @@ def upsert_fact(spark: SparkSession, fact_path: str, source: DataFrame, key: str
     target = read_parquet_if_exists(spark, fact_path)
     if target is not None and target.limit(1).count() == 0:
         target = None
-    taken = after_high_water(source, target, ts).withColumn("pickup_month", month)
+    # The latest pickup lies in the newest month partition: read only that one for the mark.
+    months = [v for v in partition_values(spark, fact_path, "pickup_month") if re.fullmatch(r"\d{4}-\d{2}-\d{2}", v)]
+    newest = max(months, default=None) if target is not None else None
+    mark = target.where(F.col("pickup_month") == F.lit(newest).cast("date")) if newest else target
+    taken = after_high_water(source, mark, ts).withColumn("pickup_month", month)
     if target is None:
         taken.write.mode("overwrite").partitionBy("pickup_month").parquet(fact_path)
         return spark.read.parquet(fact_path)
