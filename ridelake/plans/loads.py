@@ -252,7 +252,7 @@ def ingest_interval(spark: SparkSession, sources: dict[str, DataFrame], ingestio
     """Append every service month from start's month through end's month, read whole.
 
     Returns the rows this run appended. Column checks are recorded beside the
-    table (``_checks``) and do not stop the load.
+    table (``<table>_column_checks``) and do not stop the load.
     """
     parts = [conform_interval_trips(select_periods(df, svc, start, end, file_col), svc, extracted_at)
              for svc, df in sources.items()]
@@ -267,7 +267,7 @@ def ingest_interval(spark: SparkSession, sources: dict[str, DataFrame], ingestio
                                    DataTest("not_null", "dropoff_datetime"),
                                    DataTest("not_null", "taxi_type"),
                                    DataTest("non_negative", "fare_amount")])
-    checks.withColumn("run", F.lit(run_value)).write.mode("append").parquet(f"{ingestion_path}_checks")
+    checks.withColumn("run", F.lit(run_value)).write.mode("append").parquet(f"{ingestion_path}_column_checks")
     return appended
 
 
