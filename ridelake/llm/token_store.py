@@ -31,8 +31,8 @@ from ridelake.llm.common import rows, text_slices
 
 BLOCK_IDS = 1 << 16
 SEGMENT_IDS = 1 << 18
-# Word encodings that a Python worker remembers before it starts afresh (about 200 MB).
-MAX_KNOWN_WORDS = 800_000
+# Word encodings that a Python worker remembers before it starts afresh (about 100 MB).
+MAX_KNOWN_WORDS = 500_000
 
 _SEGMENT = pa.schema([("shard", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                       ("doc_lengths", pa.list_(pa.int64())), ("plane_bytes", pa.list_(pa.int32())), ("planes", pa.binary())])
