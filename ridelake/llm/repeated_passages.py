@@ -44,7 +44,7 @@ def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _refined(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Identifiers of anchors, and of the longest strings up to ``length`` whose width is a power of two."""
+    """Identifiers of anchors, of the longest strings up to ``length`` whose width is a power of two, and that width."""
     ids = data.astype(np.uint64)
     for width in (1, 2, 4):
         ids = ids[:-width] | ids[width:] << np.uint64(8 * width)
@@ -77,10 +77,13 @@ def parts(texts: list[bytes], length: int, strings: int | None) -> tuple[np.ndar
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes)
     data = np.frombuffer(b"".join(texts), np.uint8)
-    anchors, ids, width = _refined(data, length)
+    anchors, ids, width = _refined(data, length - (strings or 1) + 1)
 
     def named(at, size):
-        return _joined(ids[at], ids[at + size - width])
+        out = ids[at]
+        for later in (*range(width, size - width, width), size - width):
+            out = _joined(out, ids[at + later])
+        return out
 
     low = np.uint64(0xFFFFFFFF)
     keys = (anchors & ~low) | np.arange(len(anchors), dtype=np.uint64)
@@ -166,7 +169,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_column: str
 
     ``removed`` lists the maximal runs of bytes that strings of ``length`` bytes
     found elsewhere cover, with exclusive ends, and ``kept`` holds the other bytes. All copies go, the first
-    included; strings never span documents. Null texts count as empty. Repeated rows are copies of each
+    included; strings never span documents. ``length`` must be at least 64. Null texts count as empty. Repeated rows are copies of each
     other, so both lose what they share. An id should name one text: rows that share an id lose the runs
     found in any of them. Rows with a null id are compared but stay whole. Other columns are ignored.
     """
