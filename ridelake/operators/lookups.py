@@ -9,25 +9,19 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.sizing import estimated_bytes
 
-# Largest dimension we ship to every executor; beyond it the join shuffles.
-MAX_BROADCAST_ROWS = 2_000_000
-# Size, as Spark estimates it from the files behind the plan, below which no row count is needed
+# Size, as Spark estimates it from the files behind the plan, up to which a dimension is broadcast
 # (the same bound Spark uses for its own automatic broadcast joins).
 MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 
 
-def checked_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Broadcast ``dim`` only when its size is proven small.
+def checked_broadcast(dim: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``dim`` only when the planner's estimate proves it small.
 
-    The planner's size estimate is an upper bound for scans, filters and
-    projections, and costs no job; only when it exceeds ``max_bytes`` are the
-    rows counted. A dimension that has outgrown both bounds is joined by
-    shuffle instead of exhausting executor memory.
+    The estimate is an upper bound for scans, filters and projections and costs no job.
+    A larger dimension gets no hint: adaptive execution still broadcasts it if it turns out
+    small when the query runs, and shuffles it otherwise.
     """
-    if estimated_bytes(dim) <= max_bytes:
-        return F.broadcast(dim)
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    return F.broadcast(dim) if estimated_bytes(dim) <= max_bytes else dim
 
 
 def join_inner_lookup(fact: DataFrame, dim: DataFrame, on, checked: bool = True) -> DataFrame:

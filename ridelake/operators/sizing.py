@@ -6,26 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-# Below this estimated size a partitioned write is spread over the shuffle partitions directly.
-SMALL_WRITE_BYTES = 1 << 30
-
 
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's size estimate for the optimized plan (file sizes scaled by projections)."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def distribute_for_partitioned_write(df: DataFrame, partition_cols: Sequence[str],
-                                     small_bytes: int = SMALL_WRITE_BYTES) -> DataFrame:
-    """Shuffle rows so each task writes whole partition folders.
+def distribute_for_partitioned_write(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Bring the rows of a partition folder together, but split a hot one over several tasks.
 
-    Large inputs use the ``rebalance`` hint: adaptive execution splits a hot
-    partition value (one day holding a third of the rows) over several tasks and
-    sizes output files. Small inputs are hash-distributed over the configured
-    shuffle partitions, which keeps all cores writing instead of coalescing
-    everything into one task.
+    Adaptive execution sizes the tasks, and so the files, by
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` (64 MB unless the session sets it).
     """
-    if estimated_bytes(df) <= small_bytes:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartition(n, *partition_cols)
     return df.hint("rebalance", *partition_cols)

@@ -114,6 +114,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
      .partitionBy(*partition_by).parquet(path))
 
 
+def replace_partitions(df: DataFrame, path: str, column: str, replaced: Sequence[str]) -> None:
+    """Replace the partitions named in ``replaced`` by the rows of ``df``, which lie in them.
+
+    A dynamic overwrite leaves alone what gets no rows, so each partition without new rows is
+    overwritten with an empty file. ``df`` is read twice; pass a stored table.
+    """
+    filled = {str(r[0]) for r in df.select(F.col(column).cast("string")).distinct().collect()}
+    overwrite_partitions(df, path, [column])
+    for value in sorted(set(replaced) - filled):
+        df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def file_stats_columns():
     """Columns describing the files behind a DataFrame, from the scan's metadata."""
     return [F.col("_metadata.file_path").alias("file_path"),

@@ -42,12 +42,11 @@ def hinted(df):
     return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
 
 
-def test_checked_broadcast_counts_when_estimate_is_large(spark, monkeypatch):
+def test_checked_broadcast_gives_no_hint_when_estimate_is_large(spark, monkeypatch):
     small = spark.range(10)
     assert hinted(lookups.checked_broadcast(small))
     monkeypatch.setattr(lookups, "estimated_bytes", lambda df: lookups.MAX_BROADCAST_BYTES + 1)
-    assert not hinted(lookups.checked_broadcast(small, max_rows=5))
-    assert hinted(lookups.checked_broadcast(small, max_rows=50))
+    assert not hinted(lookups.checked_broadcast(small))
 
 
 def test_upsert_sink_replaces_keys_and_replays_cleanly(spark):
