@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 TEXT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Exactly 'yyyy-MM-dd HH:mm:ss': a fractional second or missing digits do not match.
 TEXT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# The start of the year 10000.
+MAX_EPOCH_MILLIS = 253_402_300_800_000
 
 
 def _col(c) -> Column:
@@ -64,12 +66,14 @@ def parse_timestamp(c, fmt: str = TEXT_TIME_FORMAT, exact: bool = True) -> Colum
 def parse_epoch_or_text(c) -> Column:
     """A number is epoch milliseconds (UTC); anything else is 'yyyy-MM-dd HH:mm:ss' text.
 
-    Returns an instant (TIMESTAMP), NULL where neither reading works.
+    Numbers may have a fraction or an exponent. Returns an instant (TIMESTAMP), NULL where
+    neither reading works or the number lies beyond the year 9999.
     """
     col = _col(c).cast("string")
-    millis = col.try_cast("bigint")
+    millis = col.try_cast("decimal(38,6)").try_cast("bigint")
     as_text = parse_timestamp(col).cast("timestamp")
-    return F.when(millis.isNotNull(), F.timestamp_millis(millis)).otherwise(as_text)
+    return (F.when(F.abs(millis) < MAX_EPOCH_MILLIS, F.timestamp_millis(millis))
+            .when(millis.isNull(), as_text))
 
 
 def period_label(service: str, d) -> Column:

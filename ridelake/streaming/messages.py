@@ -22,32 +22,13 @@ MESSAGE_SCHEMA = StructType([
     StructField("key", BinaryType()), StructField("value", BinaryType()),
 ])
 
-CORRUPT = "_corrupt_record"
-
-# Fields of a green ride message. Numbers are read as doubles so a bare NaN parses.
-GREEN_RIDE_JSON = StructType([
-    StructField("lpep_pickup_datetime", StringType()),
-    StructField("lpep_dropoff_datetime", StringType()),
-    StructField("PULocationID", LongType()),
-    StructField("DOLocationID", LongType()),
-    StructField("passenger_count", DoubleType()),
-    StructField("trip_distance", DoubleType()),
-    StructField("tip_amount", DoubleType()),
-    StructField("total_amount", DoubleType()),
-    StructField(CORRUPT, StringType()),
-])
-
-# Fields of an epoch-stamped ride message; the pickup may be a number or text.
-EPOCH_RIDE_JSON = StructType([
-    StructField("PULocationID", LongType()),
-    StructField("DOLocationID", LongType()),
-    StructField("trip_distance", DoubleType()),
-    StructField("total_amount", DoubleType()),
-    StructField("tpep_pickup_datetime", StringType()),
-    StructField(CORRUPT, StringType()),
-])
+# Fields of the two kinds of ride messages. Producers send numbers as numbers or as text, so
+# every field is read as text and cast afterwards.
+GREEN_RIDE_JSON = ("lpep_pickup_datetime string, lpep_dropoff_datetime string, PULocationID string, DOLocationID string, "
+                   "passenger_count string, trip_distance string, tip_amount string, total_amount string")
+EPOCH_RIDE_JSON = "PULocationID string, DOLocationID string, trip_distance string, total_amount string, tpep_pickup_datetime string"
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 # Columns of the consumed-ride table and of the quarantine table.
 RIDES_TABLE_DDL = ("lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, PULocationID int, "
@@ -59,9 +40,25 @@ RIDE_COLUMNS = ["lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID",
                 "passenger_count", "trip_distance", "tip_amount", "total_amount"]
 
 
-def _parsed(df: DataFrame, schema: StructType) -> DataFrame:
+def _parsed(df: DataFrame, schema: str) -> DataFrame:
+    """Adds the text, its fields, and whether it is one valid JSON value and nothing else.
+
+    The JSON reader stops at the end of a value; inside brackets it must read on, so
+    trailing text shows.
+    """
     text = F.col("value").cast("string")
-    return df.withColumn("__text", text).withColumn("__j", F.from_json(text, schema, JSON_OPTIONS))
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", JSON_OPTIONS)
+    return (df.withColumn("__text", text).withColumn("__j", F.from_json(text, schema, JSON_OPTIONS))
+            .withColumn("__valid", F.coalesce(F.size(alone) == 1, F.lit(False))))
+
+
+def _number(c: Column) -> Column:
+    return c.try_cast("double")
+
+
+def _whole(c: Column) -> Column:
+    """A whole number; NULL for NaN and beyond the range of int."""
+    return _number(c).try_cast("int")
 
 
 def _zero_if_missing(c: Column) -> Column:
@@ -78,21 +75,20 @@ def decode_green_rides(messages: DataFrame) -> DataFrame:
     """
     p = _parsed(messages.where(F.col("topic") == GREEN_TOPIC), GREEN_RIDE_JSON)
     j = F.col("__j")
-    malformed = j.isNull() | j[CORRUPT].isNotNull()
     pickup_text = j["lpep_pickup_datetime"]
     pickup = parse_timestamp(pickup_text)
-    reason = (F.when(malformed, F.lit("malformed_json"))
+    reason = (F.when(~F.col("__valid"), F.lit("malformed_json"))
               .when(pickup.isNull(), F.lit("bad_timestamp")))
     return p.select(
         "partition", "offset", "timestamp", F.col("__text").alias("value_text"), reason.alias("reason"),
         pickup.alias("lpep_pickup_datetime"),
         parse_timestamp(j["lpep_dropoff_datetime"], exact=False).alias("lpep_dropoff_datetime"),
-        j["PULocationID"].cast("int").alias("PULocationID"),
-        j["DOLocationID"].cast("int").alias("DOLocationID"),
-        _zero_if_missing(j["passenger_count"]).cast("int").alias("passenger_count"),
-        j["trip_distance"].alias("trip_distance"),
-        j["tip_amount"].alias("tip_amount"),
-        j["total_amount"].alias("total_amount"),
+        _whole(j["PULocationID"]).alias("PULocationID"),
+        _whole(j["DOLocationID"]).alias("DOLocationID"),
+        _zero_if_missing(_number(j["passenger_count"])).try_cast("int").alias("passenger_count"),
+        _number(j["trip_distance"]).alias("trip_distance"),
+        _number(j["tip_amount"]).alias("tip_amount"),
+        _number(j["total_amount"]).alias("total_amount"),
         pickup.cast("timestamp").alias("event_time"),
     )
 
@@ -116,13 +112,12 @@ def decode_epoch_rides(messages: DataFrame) -> DataFrame:
     """Epoch-stamped ride messages that parse, with their event time (NULL if neither form works)."""
     p = _parsed(messages.where(F.col("topic") == EPOCH_TOPIC), EPOCH_RIDE_JSON)
     j = F.col("__j")
-    ok = j.isNotNull() & j[CORRUPT].isNull()
-    return p.where(ok).select(
+    return p.where("__valid").select(
         "partition", "offset",
-        j["PULocationID"].cast("int").alias("PULocationID"),
-        j["DOLocationID"].cast("int").alias("DOLocationID"),
-        j["trip_distance"].alias("trip_distance"),
-        j["total_amount"].alias("total_amount"),
+        _whole(j["PULocationID"]).alias("PULocationID"),
+        _whole(j["DOLocationID"]).alias("DOLocationID"),
+        _number(j["trip_distance"]).alias("trip_distance"),
+        _number(j["total_amount"]).alias("total_amount"),
         parse_epoch_or_text(j["tpep_pickup_datetime"]).alias("event_time"),
     )
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.lookups import checked_broadcast
 from ridelake.sinks.paths import path_exists, read_parquet_if_exists, remove_own_dir
-from ridelake.sinks.tables import overwrite_partitions
+from ridelake.sinks.tables import overwrite_partitions, replace_partitions
 from ridelake.streaming.windows import _seconds, zone_sessions
 
 EVENT_DATE = "event_date"
@@ -116,12 +116,13 @@ def refresh_sessions(spark: SparkSession, events_path: str, sessions_path: str,
                 .select(o["pulocationid"], "window_start"))
     dates = fresh.select("session_date").unionByName(
         replaced.select(F.to_date("window_start").alias("session_date"))).distinct()
-    kept = (old.join(F.broadcast(dates), "session_date", "left_semi")
+    kept = (old.join(dates, "session_date", "left_semi")
             .join(replaced, [old["pulocationid"].eqNullSafe(replaced["pulocationid"]),
                              old["window_start"] == replaced["window_start"]], "left_anti"))
     staged = f"{sessions_path}__staged"
+    replaced_dates = [str(r[0]) for r in dates.collect()]  # dates of stored sessions that the batch reaches
     kept.unionByName(fresh).write.mode("overwrite").parquet(staged)
-    overwrite_partitions(spark.read.parquet(staged), sessions_path, ["session_date"])
+    replace_partitions(spark.read.schema(old.schema).parquet(staged), sessions_path, "session_date", replaced_dates)
     remove_own_dir(spark, staged)
 
 
