@@ -17,7 +17,7 @@ from ridelake.plans import analytics
 from ridelake.quality.loads import describe_table, file_stats, partition_stats, validate_load, \
     write_with_metrics, check_freshness
 from ridelake.session import run_dir
-from ridelake.sinks.tables import ensure_database, save_catalog_table, write_clustered, \
+from ridelake.sinks.tables import ensure_database, materialize_table, save_catalog_table, write_clustered, \
     write_partitioned, write_repartitioned
 from ridelake.sources import tables as T
 
@@ -84,25 +84,27 @@ def repartition_trips_job(spark: SparkSession, root: str, n: int = 4) -> DataFra
 
 
 def describe_table_job(spark: SparkSession, root: str) -> DataFrame:
-    return describe_table(spark, T.yellow(spark, root))
+    """The stored columns of the yellow trips, with the types that the files hold."""
+    return describe_table(spark, T.read_table(spark, root, T.YELLOW, declared=False))
 
 
 def validate_load_job(spark: SparkSession, root: str, expected_rows: int | None = None) -> DataFrame:
-    """Validate the loaded yellow table; the expected count defaults to the source file's."""
-    loaded = T.yellow(spark, root)
-    expected = loaded.count() if expected_rows is None else expected_rows
+    """Load the yellow trips and validate the loaded table; the expected count defaults to the source's."""
+    source = T.yellow(spark, root)
+    loaded = materialize_table(source, f"{run_dir(spark, 'validated_load')}/yellow_tripdata")
+    expected = source.count() if expected_rows is None else expected_rows
     return validate_load(loaded, expected, ["passenger_count", "trip_distance"], PICKUP)
 
 
-def load_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    """Load the yellow trips into a table and record the load's metrics row."""
+def load_metrics_job(spark: SparkSession, root: str, metrics_path: str | None = None) -> DataFrame:
+    """Load the yellow trips into a table and add the load's row to the metrics table at ``metrics_path``."""
     base = run_dir(spark, "load_metrics")
     target = f"{base}/yellow_tripdata"
 
     def write(df: DataFrame) -> None:
         df.write.mode("overwrite").option("maxRecordsPerFile", 100_000).parquet(target)
 
-    return write_with_metrics(spark, T.yellow(spark, root), write, "yellow_tripdata", f"{base}/load_metrics")
+    return write_with_metrics(spark, T.yellow(spark, root), write, "yellow_tripdata", metrics_path or f"{base}/load_metrics")
 
 
 FRESHNESS_SOURCES = [("green", T.GREEN, "lpep_pickup_datetime"),

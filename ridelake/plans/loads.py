@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.hashing import row_hash
@@ -19,13 +22,13 @@ from ridelake.functions.time import month_of
 from ridelake.operators.filters import _ts, conform_columns, filter_interval
 from ridelake.operators.lookups import checked_broadcast
 from ridelake.operators.sizing import distribute_for_partitioned_write
-from ridelake.operators.merge import after_high_water, merge_insert_only
+from ridelake.operators.merge import merge_insert_only
 from ridelake.operators.ordering import dedup_first, timestamp_order_key
 from ridelake.plans import star
 from ridelake.quality.checks import DataTest, run_checks
 from ridelake.session import run_dir
 from ridelake.sinks.paths import partition_values, read_parquet_if_exists, remove_own_dir
-from ridelake.sinks.tables import ensure_database, materialize_table, overwrite_partitions
+from ridelake.sinks.tables import ensure_database, overwrite_partitions, replace_partitions
 from ridelake.sources import tables as T
 from ridelake.sources.files import YELLOW_SCHEMA_DDL, period_file_name, select_periods
 
@@ -93,14 +96,14 @@ def insert_unseen(spark: SparkSession, staged: DataFrame, target_path: str) -> D
     rows are read (static partition pruning on a short list of months) instead
     of shuffling the hash of every row ever loaded.
     """
-    target = read_parquet_if_exists(spark, target_path)
+    target = read_parquet_if_exists(spark, target_path, staged.schema)
     if target is not None:
         months = [r[0] for r in staged.select(PICKUP_MONTH).distinct().collect()]
         target = target.where(F.col(PICKUP_MONTH).isin(months))
     new = merge_insert_only(target, staged, ["unique_row_id", PICKUP_MONTH])
     distribute_for_partitioned_write(new, [PICKUP_MONTH]).write.mode("append") \
         .partitionBy(PICKUP_MONTH).parquet(target_path)
-    return spark.read.parquet(target_path).drop(PICKUP_MONTH)
+    return spark.read.schema(staged.schema).parquet(target_path).drop(PICKUP_MONTH)
 
 
 def load_period(spark: SparkSession, source: DataFrame, target_path: str, staging_path: str,
@@ -251,7 +254,8 @@ def ingest_interval(spark: SparkSession, sources: dict[str, DataFrame], ingestio
                     start: dt.date, end: dt.date, extracted_at, file_col: str = "source_file") -> DataFrame:
     """Append every service month from start's month through end's month, read whole.
 
-    Returns the rows this run appended. Column checks are recorded beside the
+    Returns the rows this run appended; each run has its own id, so two runs with one
+    extraction time stay apart. A range without rows appends nothing. Column checks are recorded beside the
     table (``<table>_column_checks``) and do not stop the load.
     """
     parts = [conform_interval_trips(select_periods(df, svc, start, end, file_col), svc, extracted_at)
@@ -259,10 +263,10 @@ def ingest_interval(spark: SparkSession, sources: dict[str, DataFrame], ingestio
     batch = parts[0]
     for p in parts[1:]:
         batch = batch.unionByName(p)
-    batch = batch.withColumn("__run", F.date_format(_ts(extracted_at), "yyyyMMddHHmmss"))
+    run_value = f"run-{uuid.uuid4().hex}"
+    batch = batch.withColumn("__run", F.lit(run_value))
     batch.write.mode("append").partitionBy("__run").parquet(ingestion_path)
-    run_value = dt.datetime.fromisoformat(str(extracted_at)).strftime("%Y%m%d%H%M%S")
-    appended = spark.read.parquet(ingestion_path).where(F.col("__run") == run_value).drop("__run")
+    appended = spark.read.schema(batch.schema).parquet(ingestion_path).where(F.col("__run") == run_value).drop("__run")
     checks = run_checks(appended, [DataTest("not_null", "pickup_datetime"),
                                    DataTest("not_null", "dropoff_datetime"),
                                    DataTest("not_null", "taxi_type"),
@@ -304,21 +308,24 @@ def rebuild_window(spark: SparkSession, table_path: str, new_rows: DataFrame, ts
     The table is partitioned by the month of ``ts``. Months overlapping the
     window are recomputed from their old rows outside the window plus the new
     rows, staged, then swapped in by dynamic partition overwrite. Rows outside
-    the window are left as they were.
+    the window are left as they were, and a month that keeps no row is emptied.
     """
     staged_path = f"{table_path}__staged"
     new_p = new_rows.withColumn(partition_col, month_of(ts))
-    old = read_parquet_if_exists(spark, table_path)
+    schema = new_p.schema
+    old = read_parquet_if_exists(spark, table_path, schema)
     lo, hi = _ts(start), _ts(end)
+    first, last = str(start)[:7], str(end)[:7]
+    touched_months = [m for m in partition_values(spark, table_path, partition_col) if first <= m[:7] <= last]
     if old is not None:
         touched = F.col(partition_col).between(F.trunc(F.to_date(lo), "month"), F.trunc(F.to_date(hi), "month"))
         kept = old.where(touched).where(F.col(ts).isNull() | (F.col(ts) < lo) | (F.col(ts) >= hi))
         new_p = kept.unionByName(new_p)
     new_p.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    overwrite_partitions(staged, table_path, [partition_col])
+    staged = spark.read.schema(schema).parquet(staged_path)
+    replace_partitions(staged, table_path, partition_col, touched_months)
     remove_own_dir(spark, staged_path)
-    return spark.read.parquet(table_path)
+    return spark.read.schema(schema).parquet(table_path)
 
 
 def interval_trip_staging_job(spark: SparkSession, root: str, start: str = "2024-01-01",
@@ -350,69 +357,74 @@ def daily_trip_report_job(spark: SparkSession, root: str, start: str = "2024-01-
     rewritten, keeping their days outside the window.
     """
     staging = interval_trip_staging_job(spark, root, start, end)
-    base = run_dir(spark, "daily_report")
-    path = f"{base}/report"
-    lo, hi = F.to_date(_ts(start)), F.to_date(_ts(end))
-    report = daily_report(staging, start, end).withColumn("report_month", F.trunc("pickup_date", "month"))
-    old = read_parquet_if_exists(spark, path)
-    if old is not None:
-        touched = F.col("report_month").between(F.trunc(lo, "month"), F.trunc(hi, "month"))
-        keep = old.where(touched & ((F.col("pickup_date") < lo) | (F.col("pickup_date") >= hi)))
-        report = keep.unionByName(report)
-        report.write.mode("overwrite").parquet(f"{path}__staged")
-        report = spark.read.parquet(f"{path}__staged")
-    overwrite_partitions(report, path, ["report_month"])
-    if old is not None:
-        remove_own_dir(spark, f"{path}__staged")
-    table = spark.read.parquet(path).drop("report_month")
-    return table.where((F.col("pickup_date") >= lo) & (F.col("pickup_date") < hi))
+    table = rebuild_window(spark, f"{run_dir(spark, 'daily_report')}/report", daily_report(staging, start, end),
+                           "pickup_date", start, end, "report_month")
+    return filter_interval(table, "pickup_date", start, end).drop("report_month")
 
 
 # Incremental trip fact --------------------------------------------------------------------
 
+def _stored_fact(spark: SparkSession, fact_path: str) -> DataFrame | None:
+    """The fact with every column that any load has added, or None before the first load."""
+    if not partition_values(spark, fact_path, "pickup_month"):
+        return None
+    return spark.read.option("mergeSchema", "true").parquet(fact_path)
+
+
+def latest_pickup(spark: SparkSession, fact_path: str, ts: str = "pickup_datetime") -> dt.datetime | None:
+    """The fact's latest pickup, read from its newest month alone."""
+    months = [v for v in partition_values(spark, fact_path, "pickup_month") if re.fullmatch(r"\d{4}-\d{2}-\d{2}", v)]
+    if not months:
+        return None
+    return _stored_fact(spark, fact_path).where(F.col("pickup_month") == F.lit(max(months)).cast("date")).agg(F.max(ts)).first()[0]
+
+
 def upsert_fact(spark: SparkSession, fact_path: str, source: DataFrame, key: str = "trip_id",
-                ts: str = "pickup_datetime") -> DataFrame:
+                ts: str = "pickup_datetime", lookback: dt.timedelta | None = None) -> DataFrame:
     """Take source trips newer than the fact's latest pickup and upsert them by trip id.
 
-    The fact is partitioned by pickup month. A trip id is a hash of the trip key,
-    which includes the pickup time, so a replaced row always sits in the same
-    month as its replacement: only the months of the taken rows are rewritten.
-    An empty or absent fact counts as a first run. Columns new in the source are
-    added, old rows reading NULL.
+    ``lookback`` also takes trips up to that much older, so that late ones arrive. The fact is
+    partitioned by pickup month. A trip id is a hash of the trip key, which includes the pickup
+    time, so a replaced row always sits in the same month as its replacement: only the months of the
+    taken rows are rewritten. An empty or absent fact counts as a first run. Columns new in the
+    source are added, old rows reading NULL; later loads keep their values.
     """
-    month = month_of(ts)
-    target = read_parquet_if_exists(spark, fact_path)
-    if target is not None and target.limit(1).count() == 0:
-        target = None
-    # The latest pickup lies in the newest month partition: read only that one for the mark.
-    months = [v for v in partition_values(spark, fact_path, "pickup_month") if re.fullmatch(r"\d{4}-\d{2}-\d{2}", v)]
-    newest = max(months, default=None) if target is not None else None
-    mark = target.where(F.col("pickup_month") == F.lit(newest).cast("date")) if newest else target
-    taken = after_high_water(source, mark, ts).withColumn("pickup_month", month)
-    if target is None:
-        taken.write.mode("overwrite").partitionBy("pickup_month").parquet(fact_path)
-        return spark.read.parquet(fact_path)
-    staged_path = f"{fact_path}__staged"
-    months = taken.select("pickup_month").distinct()
-    old = target.join(checked_broadcast(months), "pickup_month", "left_semi")
-    kept = old.join(taken.select(key), key, "left_anti")
-    kept.unionByName(taken, allowMissingColumns=True).write.mode("overwrite").parquet(staged_path)
-    overwrite_partitions(spark.read.parquet(staged_path), fact_path, ["pickup_month"])
-    remove_own_dir(spark, staged_path)
-    return spark.read.parquet(fact_path)
+    target = _stored_fact(spark, fact_path)
+    high = latest_pickup(spark, fact_path, ts)
+    if high is not None:
+        source = source.where(F.col(ts) > _ts(high - (lookback or dt.timedelta())))
+    taken = source.withColumn("pickup_month", month_of(ts))
+    if target is not None:
+        staged_path = f"{fact_path}__staged"
+        months = taken.select("pickup_month").distinct()
+        old = target.join(checked_broadcast(months), "pickup_month", "left_semi")
+        kept = old.join(taken.select(key), key, "left_anti")
+        kept.unionByName(taken, allowMissingColumns=True).write.mode("overwrite").parquet(staged_path)
+        taken = spark.read.parquet(staged_path)
+    overwrite_partitions(taken, fact_path, ["pickup_month"])
+    if target is not None:
+        remove_own_dir(spark, staged_path)
+    stored = _stored_fact(spark, fact_path)
+    return stored if stored is not None else taken
 
 
 def trip_fact_incremental_job(spark: SparkSession, root: str, first_cut: str = "2024-07-01") -> DataFrame:
-    """First run on trips before ``first_cut``, second run on all trips; returns the fact."""
-    base = run_dir(spark, "fct_trips_incremental")
-    fact_path = f"{base}/fct_trips"
-    # The cleaned, zoned trips are the source of both runs; build them once.
-    full = materialize_table(star_fact(spark, root), f"{base}/source_trips")
-    upsert_fact(spark, fact_path, full.where(F.col("pickup_datetime") < _ts(first_cut)))
-    result = upsert_fact(spark, fact_path, full)
+    """First run on trips before ``first_cut``, second run on the trips after the fact's latest; returns the fact.
+
+    The second run filters the raw trips, before they are cleaned and deduplicated: the pickup is part
+    of a trip's key, so copies of a trip are never split by it.
+    """
+    fact_path = f"{run_dir(spark, 'fct_trips_incremental')}/fct_trips"
+    upsert_fact(spark, fact_path, star_fact(spark, root, lambda ts: F.col(ts) < _ts(first_cut)))
+    high = latest_pickup(spark, fact_path)
+    newer = (lambda ts: F.col(ts) > _ts(high)) if high is not None else None
+    result = upsert_fact(spark, fact_path, star_fact(spark, root, newer))
     return result.select(*[c for c, _ in star.FACT_CONTRACT])
 
 
-def star_fact(spark: SparkSession, root: str) -> DataFrame:
-    return star.build_fact(T.green(spark, root), T.yellow(spark, root),
-                           T.payments(spark, root), T.zones(spark, root))
+def star_fact(spark: SparkSession, root: str, picked_up: Callable[[str], Column] | None = None) -> DataFrame:
+    """The trip fact of all raw trips, or of those whose pickup column passes ``picked_up``."""
+    green, yellow = T.green(spark, root), T.yellow(spark, root)
+    if picked_up:
+        green, yellow = green.where(picked_up("lpep_pickup_datetime")), yellow.where(picked_up("tpep_pickup_datetime"))
+    return star.build_fact(green, yellow, T.payments(spark, root), T.zones(spark, root))

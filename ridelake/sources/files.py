@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from ridelake.operators.sizing import distribute_for_partitioned_write
 from ridelake.session import ensure_utc
@@ -134,6 +134,8 @@ _RANK = {"tinyint": 1, "smallint": 2, "int": 3, "bigint": 4, "float": 5, "double
 def _wider(a, b):
     ra, rb = _RANK.get(a.simpleString()), _RANK.get(b.simpleString())
     if ra is not None and rb is not None:
+        if min(ra, rb) in (_RANK["int"], _RANK["bigint"]) and max(ra, rb) == _RANK["float"]:
+            return DoubleType()  # a float holds whole numbers only up to 2^24
         return a if ra >= rb else b
     return StringType()
 

@@ -15,7 +15,7 @@ MESSAGES = "ride_messages"
 API_PAGES = "api_ride_pages"
 
 # Declared columns of each table, in file order. Reading with a declared schema
-# skips the schema-inference job and fails fast when a file drifts.
+# skips the schema-inference job; a column that a file lacks reads as NULL.
 TABLE_SCHEMAS = {
     YELLOW: ("VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
              "passenger_count bigint, trip_distance double, RatecodeID bigint, store_and_fwd_flag string, "

@@ -107,9 +107,9 @@ def test_metrics_and_tuning(spark, sf0001):
 
 
 def test_penalty_mapping():
-    assert TM.penalty_params(0.0, 0.0, 100) == (0.0, 0.0)
-    lam, alpha = TM.penalty_params(2.0, 0.0, 100)
-    assert lam == pytest.approx(0.01) and alpha == 1.0
+    assert TM.penalty_params(0.0, 0.0) == (0.0, 0.0)
+    assert TM.penalty_params(2.0, 0.0) == (2.0, 1.0) and TM.penalty_params(1.0, 3.0) == (4.0, 0.25)
+
 
 
 def test_feature_info_rows(spark, sf0001):
