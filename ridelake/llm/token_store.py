@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -54,25 +56,37 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
+        self.marks = dict(zip(",.", self._encode([",", "."])))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        # A comma or stop after a letter is always a token of its own.
+        marked = {w for w in words if w[-1:] in self.marks and w[-2:-1].isalpha()}
+        new = [w for w in (words - marked) | {w[:-1] for w in marked} if w not in self.known]
+        self.known.update(zip(new, self._encode([f" {w}" for w in new])))
+        self.known.update({w: self.known[w[:-1]] + self.marks[w[-1]] for w in marked})
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        cut = [None if "  " in t or "\n " in t or _OTHER_SPACE.search(t) else t.split(" ") for t in texts]
-        words = set().union(*(parts[1:] for parts in cut if parts))
-        if len(self.known) + len(words) > MAX_KNOWN_WORDS:
+        """The ids of each text as native 32-bit integers."""
+        cut = [[t] if "  " in t or "\n " in t or _OTHER_SPACE.search(t) else t.split(" ") for t in texts]
+        first = self._encode([parts[0] for parts in cut])
+        if len(self.known) > MAX_KNOWN_WORDS:
             self.known = {}
-        new = list(words.difference(self.known))
-        self.known.update(zip(new, self._encode([f" {w}" for w in new])))
-        first = iter(self._encode([parts[0] if parts else text for text, parts in zip(texts, cut)]))
-        return [next(first) + b"".join(map(self.known.__getitem__, parts[1:] if parts else ())) for parts in cut]
+        words = [w for parts in cut for w in parts[1:]]
+        ids = list(map(self.known.get, words))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        self._learn({words[i] for i in missing})
+        for i in missing:
+            ids[i] = self.known[words[i]]
+        ends = list(accumulate(len(parts) - 1 for parts in cut))
+        return [head + b"".join(ids[a:b]) for head, a, b in zip(first, [0, *ends], ends)]
 
 
 @lru_cache(maxsize=1)
 def encoder(tokenizer_file: str) -> WordEncoder:
-    """The worker's encoder, kept from task to task."""
+    """The worker's encoder; reading the tokenizer again for each task would take longer than many tasks do."""
     return WordEncoder(tokenizer_file)
 
 
@@ -130,6 +144,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                     start, ids, texts, held = start + held, [], [], 0
         if ids:
             yield segment()
+        encoder(tokenizer_file).known = {}  # idle workers hold no words
 
     source.mapInArrow(encode, _SEGMENT_DDL).write.option("compression", "none").parquet(path)
 
