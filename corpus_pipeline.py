@@ -26,9 +26,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
+    """Keeps the document with the smallest id of each group of near-duplicates, and of rows that repeat it, one."""
     groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    shared = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    return (kept.join(shared, "doc_id", "left_anti").select(docs.columns)
+            .union(kept.join(shared, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,10 +44,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that each source has its share of words.
 
     Documents stay whole: each comes as often as the share of its words that the mix takes, rounded.
+    Rows that share an id count as one document; rows without an id go, as no decision can be tied to them.
     """
     slots, sized = mix_sources(docs, jobs.MIX_WEIGHTS)
-    copies = (slots.groupBy("doc_id").agg(F.sum("n_words").alias("taken")).join(sized, "doc_id")
-              .select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0"))
+    words = slots.select("doc_id", "n_words", F.lit(0).alias("size")).union(sized.select("doc_id", F.lit(0), "size"))
+    copies = (words.groupBy("doc_id").agg((F.sum("n_words") / F.nullif(F.sum("size"), F.lit(0))).alias("share"))
+              .select("doc_id", F.round("share").cast("int").alias("copies")).where("copies > 0"))
     return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns))
 
 

@@ -45,8 +45,8 @@ def tokenizer_file() -> str:
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words a weighted mix of all sources takes from each document."""
     mix, sized = mix_sources(table(spark, root, "documents"), MIX_WEIGHTS)
-    taken = mix.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    return (sized.join(taken, "doc_id", "left")
+    taken = mix.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    return (sized.join(taken, "row", "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")))
 
 

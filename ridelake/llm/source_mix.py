@@ -97,26 +97,27 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1,), block_words: i
     The sources, by code point and null last, take the ``weights`` in turn; together they share as many
     words as the corpus has, none giving more than ``most_repeats`` times its own.
 
-    The mix has ``slot, id, first_word, n_words``: the words of a document that a slot takes. Slots in
+    The mix has ``slot, id, row, first_word, n_words``: the words of a document that a slot takes. Slots in
     ascending order make up the mix. Blocks for which the schedule ends too early come last, all with the
     number that follows the last slot, so that every source gives its target to the word. The second table has
-    ``id, size, number, source_size, target`` for every document.
+    ``id, row, size, number, source_size, target`` for every document; ``row`` tells rows apart that share an id or have none.
 
     A null source is a source of its own; null texts and texts without words have size zero and take no part.
     The order is fixed by the ids, so the same table always gives the same mix. Repeated rows are
     placed one by one. An empty table gives an empty mix. Other columns are ignored.
     """
     sized = stored(docs.select(docs[id_column].alias("id"), docs[source_column].alias("source"),
-                               F.coalesce(F.regexp_count(docs[text_column], F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")), "sizes")
+                               F.coalesce(F.regexp_count(docs[text_column], F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
+                               F.monotonically_increasing_id().alias("row")), "sizes")
     targets = source_targets(sized, weights, most_repeats)
     small = F.broadcast(targets)
-    sized = sized.join(small, sized["source"].eqNullSafe(small["source"])).select("id", "size", "number", "source_size", "target")
+    sized = sized.join(small, sized["source"].eqNullSafe(small["source"])).select("id", "row", "size", "number", "source_size", "target")
 
     buckets = max(1, sized.count() // _RANKED_ROWS)
     order = F.xxhash64("id")
     shuffled = (sized.where("size > 0").withColumn("order", order)
                 .withColumn("bucket", F.pmod(F.shiftrightunsigned("order", 20), F.lit(buckets))))
-    placed = _running(shuffled, ["number"], "bucket", ["order", "id", "size"], F.col("size"), "place")
+    placed = _running(shuffled, ["number"], "bucket", ["order", "id", "size", "row"], F.col("size"), "place")
 
     # A document's words in each pass over its source, up to the source's target, cut at the blocks' ends.
     end = F.floor("target")
@@ -126,10 +127,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1,), block_words: i
     blocks = F.sequence(F.floor(F.col("from") / block_words), F.floor((F.col("to") - 1) / block_words))
     start = F.greatest(F.col("from"), F.col("block") * block_words)
     pieces = (passes.withColumn("block", F.explode(blocks))
-              .select("number", "block", "id", (start - F.col("from")).alias("first_word"),
+              .select("number", "block", "id", "row", (start - F.col("from")).alias("first_word"),
                       (F.least(F.col("to"), (F.col("block") + 1) * block_words) - start).alias("n_words")))
     slots = schedule(targets, block_words)
     last = F.lit(int(np.ceil(sum(r["target"] for r in targets.collect()) / block_words))).cast("bigint")
     mix = (pieces.join(slots, ["number", "block"], "left")
-           .select(F.coalesce("slot", last).alias("slot"), F.col("id").alias(id_column), "first_word", "n_words"))
+           .select(F.coalesce("slot", last).alias("slot"), F.col("id").alias(id_column), "row", "first_word", "n_words"))
     return mix, sized.withColumnRenamed("id", id_column)

@@ -9,8 +9,10 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each
 from ridelake.llm.components import components
 from ridelake.llm.decontamination import find_benchmark_passages
+from ridelake.llm.jobs import mixed_documents
 from ridelake.llm.license_scan import find_licenses, patience_align, scan_licenses
 from ridelake.llm.license_templates import TEMPLATES
 from ridelake.llm.personal_data import find_personal_data, find_spans
@@ -232,3 +234,19 @@ def test_licenses(spark):
     assert scan_licenses(odd(spark)).where(F.size("licenses") > 0).count() == 0
 
 
+
+
+def test_rows_that_share_an_id_are_mixed_one_by_one(spark, tmp_path):
+    df = docs_of(spark, [prose(i, 40) for i in range(6)], ("a", "b"))
+    df = df.union(df.where("doc_id = 1")).union(df.where("doc_id = 2").withColumn("doc_id", F.lit(None).cast("bigint")))
+    df.write.parquet(str(tmp_path / "documents.parquet"))
+    found = mixed_documents(spark, str(tmp_path)).collect()
+    assert len(found) == 8 and all(r["taken"] <= 3 * r["size"] for r in found)
+    for target in {r["target"] for r in found}:
+        assert abs(sum(r["taken"] for r in found if r["target"] == target) - target) <= 1
+
+
+def test_one_of_repeated_rows_stays_in_the_corpus(spark):
+    df = docs_of(spark, ["same text here", "same text here", prose(1, 40), prose(2, 40)])
+    kept = keep_one_of_each(spark, df.union(df.where("doc_id in (0, 2)")), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3] and kept.columns == df.columns
