@@ -41,6 +41,8 @@ _SEGMENT = pa.schema([("shard", pa.int32()), ("start", pa.int64()), ("doc_ids",
 _SEGMENT_DDL = "shard int, start bigint, doc_ids array<bigint>, doc_lengths array<bigint>, plane_bytes array<int>, planes binary"
 # White space other than a single blank between words, where words depend on their surroundings.
 _OTHER_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+# Marks that often end a word. None of them ends a special token's text, which must stay whole.
+_MARKS = ",.!?;:)*#$%&"
 
 
 class WordEncoder:
@@ -56,24 +58,44 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
-        self.marks = dict(zip(",.", self._encode([",", "."])))
+        vocabulary = self.tokenizer.get_vocab()
+        blank = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]
+        self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.starts_word[[i for token, i in vocabulary.items() if token.startswith(blank)]] = True
+        self.marks: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a blank before it, from one run over all of them.
+
+        Words may not be empty nor start or end with white space. Their only blank is the one before them, so
+        each token that starts with a blank starts a word.
+        """
+        ids = np.array(self.tokenizer.encode_batch_fast([f" {' '.join(words)}"], add_special_tokens=False)[0].ids, np.uint32)
+        starts, data = (4 * np.flatnonzero(self.starts_word[ids])).tolist(), ids.tobytes()
+        return [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
+
     def _learn(self, words: set[str]) -> None:
-        # A comma or stop after a letter is always a token of its own.
-        marked = {w for w in words if w[-1:] in self.marks and w[-2:-1].isalpha()}
-        new = [w for w in (words - marked) | {w[:-1] for w in marked} if w not in self.known]
-        self.known.update(zip(new, self._encode([f" {w}" for w in new])))
-        self.known.update({w: self.known[w[:-1]] + self.marks[w[-1]] for w in marked})
+        # Marks after a letter are always encoded apart from it.
+        marked = {w: base for w in words if (base := w.rstrip(_MARKS)) != w and base[-1:].isalpha()}
+        new = [w for w in (words - marked.keys()) | set(marked.values()) if w not in self.known]
+        plain = [w for w in new if w and w == w.strip()]
+        if plain:
+            self.known.update(zip(plain, self._encode_words(plain)))
+        other = [w for w in new if w not in self.known]
+        self.known.update(zip(other, self._encode([f" {w}" for w in other])))
+        marks = list({w[len(base):] for w, base in marked.items()} - self.marks.keys())
+        self.marks.update(zip(marks, self._encode(marks)))
+        self.known.update({w: self.known[base] + self.marks[w[len(base):]] for w, base in marked.items()})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as native 32-bit integers."""
         cut = [[t] if "  " in t or "\n " in t or _OTHER_SPACE.search(t) else t.split(" ") for t in texts]
         first = self._encode([parts[0] for parts in cut])
         if len(self.known) > MAX_KNOWN_WORDS:
-            self.known = {}
+            self.known, self.marks = {}, {}
         words = [w for parts in cut for w in parts[1:]]
         ids = list(map(self.known.get, words))
         missing = [i for i, found in enumerate(ids) if found is None]
