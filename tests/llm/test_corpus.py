@@ -234,8 +234,6 @@ def test_licenses(spark):
     assert scan_licenses(odd(spark)).where(F.size("licenses") > 0).count() == 0
 
 
-
-
 def test_rows_that_share_an_id_are_mixed_one_by_one(spark, tmp_path):
     df = docs_of(spark, [prose(i, 40) for i in range(6)], ("a", "b"))
     df = df.union(df.where("doc_id = 1")).union(df.where("doc_id = 2").withColumn("doc_id", F.lit(None).cast("bigint")))
