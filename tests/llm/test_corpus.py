@@ -187,6 +187,15 @@ def test_quality_model_separates_held_out_documents(spark):
     assert score_quality(docs.limit(0), labels).count() == 0
 
 
+def test_toxic_documents_go_however_well_written(spark):
+    # Prose and insults are made up for the test.
+    texts = [prose(i, 60 if i % 7 else 2000) + (f" You {('blockhead', 'dimwit')[i % 8 // 4]}! " + prose(i + 500, 40) if i % 4 == 0 else "") for i in range(160)]
+    docs = docs_of(spark, texts + ["$$$ " * 60] * 20)
+    labels = spark.createDataFrame([(i, int(i < 160), int(i < 160 and i % 4 == 0)) for i in [*range(100), *range(160, 180)]], "doc_id bigint, quality int, toxic int")
+    found = {r["doc_id"]: r["kept"] for r in score_quality(docs, labels).collect()}
+    assert all(found[i] == (i % 4 > 0) for i in range(100, 160))
+
+
 def test_mix_meets_its_targets(spark):
     docs = docs_of(spark, [prose(i, 20 + i * 7 % 90) for i in range(300)], ("a", "a", "a", "b", None)).union(odd(spark).withColumn("doc_id", F.col("doc_id") + 1000))
     mix, sized = mix_sources(docs, (1, 2, 3), block_words=16)
