@@ -39,6 +39,15 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+_IBAN_HEAD = re.compile(r"\b[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9]{4})")
+# Characters of an IBAN by country.
+_IBAN_LENGTHS = {country: int(length) for length, countries in (item.split(":") for item in (
+    "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV",
+    "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG", "25:LY PT ST",
+    "26:IS TR", "27:BI DJ FR GR IT MC MR SM", "28:AL AZ BY CY DO GT HN HU LB NI PL SV", "29:BR EG PS QA UA", "30:JO KW MU YE",
+    "31:MT SC", "32:LC", "33:RU")) for country in countries.split()}
+_IBAN_OF_LENGTH = {n: re.compile(rf"[A-Z0-9]{{4}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") + r"\b")
+                   for n in set(_IBAN_LENGTHS.values())}
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
@@ -90,9 +99,15 @@ def _phones(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _ibans(text: str) -> Iterator[tuple[int, int]]:
-    for m in _IBAN.finditer(text):
-        code = m[0].replace(" ", "")
+    # The country says where an IBAN ends, so words after it are not taken in. For other countries the longest end counts.
+    free = 0
+    for head in _IBAN_HEAD.finditer(text):
+        if head.start() < free:
+            continue
+        m = _IBAN_OF_LENGTH.get(_IBAN_LENGTHS.get(head[0][:2]), _IBAN).match(text, head.start())
+        code = m[0].replace(" ", "") if m else ""
         if 15 <= len(code) <= 34 and passes_mod97(code):
+            free = m.end()
             yield m.span()
 
 

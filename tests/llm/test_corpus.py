@@ -163,6 +163,18 @@ def test_personal_data_is_confirmed():
     assert [s[2] for s in find_spans("SSN 078-05-1120")] == ["national_id"] and not find_spans("part 078-05-1120")
 
 
+def test_ibans_end_where_their_country_says():
+    # Published example numbers; the words around them are made up for the test.
+    codes = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "PL61 1090 1014 0000 0712 1981 2874", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947",
+             "DE89370400440532013000", "FR14 2004 1010 0505 0001 3M02 606"]
+    for code in codes:
+        for after in (" BIC CAIXESBB", " 12", " ABCD 1234", "", ", then"):
+            text = f"REF AB12 3456 {code}{after}"
+            assert [text[a:b] for a, b, kind, _ in find_spans(text) if kind == "iban"] == [code]
+    assert [s[2] for s in find_spans(" ".join(codes)) if s[2] == "iban"] == ["iban"] * len(codes)
+    assert not [s for s in find_spans("ES91 2100 0418 4502 0005 1333 BIC") if s[2] == "iban"]
+
+
 def test_long_runs_take_linear_time(spark):
     texts = ["a" * 300_000 + "@", "1" * 300_000, "1." * 100_000, "+1" + "(" * 200_000]
     assert [len(find_spans(t)) for t in texts] == [0, 0, len(re.findall("x", "")) + 25_000, 0]
