@@ -255,6 +255,19 @@ def test_licenses(spark):
     assert scan_licenses(odd(spark)).where(F.size("licenses") > 0).count() == 0
 
 
+def test_related_licences_are_told_apart():
+    for name, text in TEMPLATES:
+        notice = re.sub(r"[][]", "", text)
+        assert [f[0] for f in find_licenses(f"{prose(1, 30)} {notice} {prose(2, 30)}")] == [name]
+    gpl = re.sub(r"[][]", "", dict(TEMPLATES)["GPL-3.0-or-later"])
+    for other in ("Licensed under CC BY-ND 4.0.", "Licensed under CC BY-NC-SA 4.0.", "Licensed under CC BY 3.0.", "Licensed under the Apache License, Version 1.1.",
+                  "This work is licensed under the GNU General Public License, version 2.", "This work is licensed under the GNU Lesser General Public License, version 3.",
+                  gpl.replace("version 3", "version 2"), gpl.replace("General", "Affero General")):
+        assert find_licenses(other) == []
+    both = find_licenses("Text licensed under CC BY-NC 4.0. Data licensed under CC BY 4.0. Code licensed under the Apache License v2.")
+    assert [(f[0], f[2], f[3]) for f in both] == [("Apache-2.0", 14, 20), ("CC-BY-4.0", 8, 13), ("CC-BY-NC-4.0", 1, 7)]
+
+
 def test_rows_that_share_an_id_are_mixed_one_by_one(spark, tmp_path):
     df = docs_of(spark, [prose(i, 40) for i in range(6)], ("a", "b"))
     df = df.union(df.where("doc_id = 1")).union(df.where("doc_id = 2").withColumn("doc_id", F.lit(None).cast("bigint")))
