@@ -115,11 +115,13 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window_words: int
     inside any occurrence of a window, ``item_ids`` the items (as strings, sorted)
     with such windows. Null texts have no words; null item ids are not listed,
     but their words count as hit. Rows that repeat a document id share the findings of
-    all of them. Other columns are ignored.
+    all of them; rows without an id each have their own. Other columns are ignored.
     """
     shingles = stored(benchmark_shingles(items, window_words, item_id_column, item_text_column), "benchmark-shingles")
-    scanned = stored(_candidates(docs, shingles, window_words, id_column, text_column), "shingle-hits")
-    hits = scanned.select("id", F.explode("hits").alias("hit")).select("id", "hit.*")
+    # Rows without an id are told apart by a number.
+    number = F.when(F.col("id").isNull(), F.monotonically_increasing_id()).alias("row")
+    scanned = stored(_candidates(docs, shingles, window_words, id_column, text_column).select("*", number), "shingle-hits")
+    hits = scanned.select("id", "row", F.explode("hits").alias("hit")).select("id", "row", "hit.*")
 
     rarity = hits.groupBy("shingle").agg(F.count("*").alias("n"))
     rarest = (shingles.join(rarity, "shingle", "left")
@@ -130,11 +132,11 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window_words: int
     found = (hits.join(rarest, "shingle")
              .where((first >= 0) & (first + F.size("window") <= F.size("around")))
              .where(F.slice("around", first + 1, F.size("window")) == F.col("window"))
-             .select("id", "item_id", (F.col("start") - F.col("place")).alias("first"), F.size("window").alias("length")))
+             .select("id", "row", "item_id", (F.col("start") - F.col("place")).alias("first"), F.size("window").alias("length")))
     inside = F.flatten(F.transform("places", lambda p: F.sequence(p["first"], p["first"] + p["length"] - 1)))
-    by_doc = (found.groupBy("id").agg(F.collect_set(F.struct("first", "length")).alias("places"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-              .select("id", F.size(F.array_distinct(inside)).cast("bigint").alias("n_hit"), "item_ids"))
-    counted = scanned.select("id", "n_words")
-    return (counted.join(by_doc, "id", "left")
+    by_doc = (found.groupBy("id", "row").agg(F.collect_set(F.struct("first", "length")).alias("places"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+              .select(F.col("id").alias("found_id"), F.col("row").alias("found_row"), F.size(F.array_distinct(inside)).cast("bigint").alias("n_hit"), "item_ids"))
+    counted = scanned.select("id", "row", "n_words")
+    return (counted.join(by_doc, F.col("id").eqNullSafe(F.col("found_id")) & F.col("row").eqNullSafe(F.col("found_row")), "left")
             .select(F.col("id").alias(id_column), "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")))

@@ -126,6 +126,13 @@ def test_benchmark_passages_match_brute_force(spark):
     assert find_benchmark_passages(docs_of(spark, texts), benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_benchmark_passages_are_found_in_rows_without_an_id(spark):
+    item = prose(3, 12)
+    docs = spark.createDataFrame([(None, f"{prose(1, 30)} {item}"), (None, prose(2, 30)), (1, item), (2, prose(4, 30))], "doc_id bigint, text string")
+    found = find_benchmark_passages(docs, spark.createDataFrame([("q", item)], "item_id string, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_hit"], r["item_ids"]) for r in found) == [(0, 0, []), (0, 12, ["q"]), (1, 12, ["q"]), (2, 0, [])]
+
+
 def test_planes_round_trip():
     ids = np.random.default_rng(0).integers(0, 50_000, 150_001, np.uint32).tobytes()
     for data in (b"", ids[:4], ids):
