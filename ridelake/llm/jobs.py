@@ -1,21 +1,26 @@
 """Corpus jobs over a folder of tables: ``documents``, ``pages``, ``labels`` and ``benchmark``.
 
-Each takes ``(spark, root)`` and reads ``{root}/{table}.parquet`` in whole.
+Each takes ``(spark, root)`` and reads ``{root}/{table}.parquet`` in whole; conversations are passed in as a table.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.common import stored
+from ridelake.llm.conversation_repair import conversation_digests, plan_repairs, repaired_turns
 from ridelake.llm.decontamination import find_benchmark_passages
+from ridelake.llm.filter_audit import audit_filters, document_failures
 from ridelake.llm.license_scan import scan_licenses
 from ridelake.llm.personal_data import find_personal_data
 from ridelake.llm.quality_model import score_quality
 from ridelake.llm.quality_rules import apply_rules
 from ridelake.llm.repeated_passages import remove_repeated_passages
+from ridelake.llm.secret_scan import scan_secrets
 from ridelake.llm.simhash_groups import near_duplicate_groups
 from ridelake.llm.source_mix import mix_sources
 from ridelake.llm.token_store import read_tokens, write_tokens
@@ -57,19 +62,29 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def _spans_of(*kinds: str):
+    return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+
+def _listed(spans):
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _span_report(found: DataFrame, counted: tuple[str, ...]) -> DataFrame:
+    """Spans per document with the number of each ``counted`` kind and a hash of the counted spans."""
+    return found.select("doc_id", *[F.size(_spans_of(k)).cast("bigint").alias(f"n_{k}") for k in counted],
+                        F.sha2(_listed(_spans_of(*counted)), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in each document: counts by kind, and where it stands."""
-    found = find_personal_data(table(spark, root, "documents"))
-    counted = ("email", "ip", "card", "phone")
+    return _span_report(find_personal_data(table(spark, root, "documents")), ("email", "ip", "card", "phone"))
 
-    def of(*kinds):
-        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
 
-    def listed(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    return found.select("doc_id", *[F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in counted],
-                        F.sha2(listed(of(*counted)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Keys, passwords and random strings in each document: counts by kind, and where they stand."""
+    return _span_report(scan_secrets(table(spark, root, "documents")), ("assign", "access", "hex"))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -118,3 +133,21 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     found = find_benchmark_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each source in every order, and which labelled documents go with it."""
+    failures = document_failures(table(spark, root, "documents"))
+    labels = (table(spark, root, "labels").groupBy(F.col("doc_id").alias("id"))
+              .agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic")))
+    return audit_filters(failures.join(labels, "id", "left"))
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each conversation of ``turns``, with a hash of the repaired turns."""
+    turns = stored(turns, "conversation_turns")
+    plans = stored(plan_repairs(turns), "conversation_repairs")
+    digests = conversation_digests(repaired_turns(turns, plans))
+    hashes = digests.select(F.col("conv_id").alias("of"), F.col("sha256").alias("repaired_sha256"))
+    return (plans.join(hashes, F.col("conv_id").eqNullSafe(F.col("of")), "left").drop("of")
+            .fillna({"repaired_sha256": hashlib.sha256(b"").hexdigest()}))
