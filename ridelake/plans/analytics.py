@@ -14,9 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.time import hours_between
+from ridelake.functions.time import hours_between, month_of
 from ridelake.operators.filters import filter_between, filter_days, filter_interval, filter_like
 from ridelake.operators.lookups import checked_broadcast
+from ridelake.operators.ordering import union_all
+from ridelake.operators.percentiles import exact_percentiles
 from ridelake.plans import star
 from ridelake.sources import tables as T
 
@@ -225,3 +227,36 @@ def fhv_base_monthly_counts(staged_fhv: DataFrame) -> DataFrame:
 
 def fhv_base_monthly_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return fhv_base_monthly_counts(star.stage_fhv(T.fhv(spark, root)))
+
+
+def base_affiliation_mismatch(trips: DataFrame) -> DataFrame:
+    """For-hire trips whose affiliated base is not the dispatching one, per dispatching base and pickup month.
+
+    Bases are compared without outer spaces and in upper case; a missing base is no mismatch.
+    """
+    base, affiliated = (F.upper(F.trim(c)) for c in ("dispatching_base_num", "affiliated_base_number"))
+    return (trips.where(base != affiliated).groupBy(base.alias("base"), month_of("pickup_datetime").alias("pickup_month"))
+            .agg(F.count(F.lit(1)).alias("mismatched_trips")))
+
+
+def base_affiliation_mismatch_job(spark: SparkSession, root: str) -> DataFrame:
+    return base_affiliation_mismatch(T.fhv(spark, root))
+
+
+def zone_travel_times(yellow: DataFrame, green: DataFrame, fhv: DataFrame) -> DataFrame:
+    """Trips, exact median and 90th percentile of travel time in minutes for each pair of zones, over all services."""
+    def times(trips, pickup, dropoff, start, end):
+        micros = F.unix_micros(F.col(dropoff).cast("timestamp")) - F.unix_micros(F.col(pickup).cast("timestamp"))
+        return trips.select(F.col(start).cast("int").alias("pickup_location_id"), F.col(end).cast("int").alias("dropoff_location_id"),
+                            (micros / 60e6).alias("minutes")).where("pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL AND minutes >= 0")
+
+    rows = union_all([times(yellow, "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"),
+                      times(green, "lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID", "DOLocationID"),
+                      times(fhv, "pickup_datetime", "dropoff_datetime", "PUlocationID", "DOlocationID")])
+    found = exact_percentiles(rows, ["pickup_location_id", "dropoff_location_id"], "minutes", [0.5, 0.9])
+    return found.select("pickup_location_id", "dropoff_location_id", F.col("n").alias("trips"),
+                        F.get("percentiles", F.lit(0)).alias("median_minutes"), F.get("percentiles", F.lit(1)).alias("p90_minutes"))
+
+
+def zone_travel_times_job(spark: SparkSession, root: str) -> DataFrame:
+    return zone_travel_times(T.yellow(spark, root), T.green(spark, root), T.fhv(spark, root))

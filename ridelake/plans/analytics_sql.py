@@ -105,3 +105,26 @@ SELECT upper(trim(dispatching_base_num)) AS base,
 FROM fhv_trips WHERE dispatching_base_num IS NOT NULL
 GROUP BY 1, 2
 """
+
+# For-hire trips affiliated with another base than the dispatching one.
+BASE_AFFILIATION_MISMATCH_SQL = """
+SELECT upper(trim(dispatching_base_num, ' ')) AS base, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+       count(*) AS mismatched_trips
+FROM fhv_trips
+WHERE upper(trim(dispatching_base_num, ' ')) <> upper(trim(affiliated_base_number, ' '))
+GROUP BY 1, 2
+"""
+
+# Exact travel times between zones, all services together.
+ZONE_TRAVEL_TIMES_SQL = """
+WITH t AS (
+  SELECT PULocationID AS a, DOLocationID AS b, tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d FROM yellow_trips
+  UNION ALL SELECT PULocationID, DOLocationID, lpep_pickup_datetime, lpep_dropoff_datetime FROM green_trips
+  UNION ALL SELECT PUlocationID, DOlocationID, pickup_datetime, dropoff_datetime FROM fhv_trips
+), m AS (
+  SELECT a, b, (epoch_us(d) - epoch_us(p)) / 60e6 AS minutes FROM t WHERE a IS NOT NULL AND b IS NOT NULL AND d >= p
+)
+SELECT CAST(a AS INTEGER) AS pickup_location_id, CAST(b AS INTEGER) AS dropoff_location_id, count(*) AS trips,
+       quantile_cont(minutes, 0.5) AS median_minutes, quantile_cont(minutes, 0.9) AS p90_minutes
+FROM m GROUP BY 1, 2
+"""

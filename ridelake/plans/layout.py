@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.plans import analytics
+from ridelake.plans.store import TripStore
 from ridelake.quality.loads import describe_table, file_stats, partition_stats, validate_load, \
     write_with_metrics, check_freshness
 from ridelake.session import run_dir
-from ridelake.sinks.tables import ensure_database, materialize_table, save_catalog_table, write_clustered, \
-    write_partitioned, write_repartitioned
+from ridelake.sinks.tables import ensure_database, materialize_table, save_catalog_table, write_repartitioned
 from ridelake.sources import tables as T
 
 PICKUP = "tpep_pickup_datetime"
@@ -51,29 +51,25 @@ def warehouse_layout_job(spark: SparkSession, root: str, database: str = "trips_
     return out
 
 
-def _partitioned_yellow(spark: SparkSession, root: str, clustered: bool) -> DataFrame:
-    path = f"{run_dir(spark, 'yellow_by_day')}/yellow"
-    src = T.yellow(spark, root)
-    if clustered:
-        write_clustered(src, path, PICKUP, ["VendorID"], DAY)
-    else:
-        write_partitioned(src, path, PICKUP, DAY)
-    return spark.read.parquet(path)
+def yellow_by_day(spark: SparkSession, root: str, clustered: bool) -> DataFrame:
+    """The yellow trips partitioned by pickup day (and sorted by vendor), stored by the first job that needs them."""
+    return TripStore(spark, root).table("yellow_by_day_and_vendor" if clustered else "yellow_by_day", lambda: T.yellow(spark, root).withColumn(DAY, F.to_date(PICKUP)),
+                                        [DAY], ["VendorID"] if clustered else None)
 
 
 def vendors_in_period_partitioned_job(spark: SparkSession, root: str) -> DataFrame:
     """Distinct vendors in the closed range, read from the day-partitioned table (pruned)."""
-    return analytics.vendors_in_period(_partitioned_yellow(spark, root, False), partition_col=DAY)
+    return analytics.vendors_in_period(yellow_by_day(spark, root, False), partition_col=DAY)
 
 
 def vendor_trip_count_clustered_job(spark: SparkSession, root: str) -> DataFrame:
     """One vendor's trips on whole days, from the partitioned and clustered table (pruned)."""
-    return analytics.vendor_trip_count(_partitioned_yellow(spark, root, True), partition_col=DAY)
+    return analytics.vendor_trip_count(yellow_by_day(spark, root, True), partition_col=DAY)
 
 
 def partition_stats_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows per daily partition of the pickup-partitioned yellow table, largest first."""
-    return partition_stats(_partitioned_yellow(spark, root, False), DAY)
+    return partition_stats(yellow_by_day(spark, root, False), DAY)
 
 
 def repartition_trips_job(spark: SparkSession, root: str, n: int = 4) -> DataFrame:

@@ -10,9 +10,8 @@ job never reads and overwrites the same files in one step.
 from __future__ import annotations
 
 import datetime as dt
-import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from ridelake.operators.filters import _ts, conform_columns, filter_interval
 from ridelake.operators.lookups import checked_broadcast
 from ridelake.operators.sizing import distribute_for_partitioned_write
 from ridelake.operators.merge import merge_insert_only
-from ridelake.operators.ordering import dedup_first, timestamp_order_key
+from ridelake.operators.ordering import dedup_first, timestamp_order_key, union_all
 from ridelake.plans import star
 from ridelake.quality.checks import DataTest, run_checks
 from ridelake.session import run_dir
@@ -237,17 +236,22 @@ SERVICE_RENAMES = {
 }
 
 
-def conform_interval_trips(raw: DataFrame, service: str, extracted_at) -> DataFrame:
-    """Service-specific trip columns to the eight shared ones."""
+def conform_interval_trips(raw: DataFrame, service: str, extracted_at, file_col: str) -> DataFrame:
+    """Service-specific trip columns to the eight shared ones, and the file that brought the trip."""
     renames = dict(SERVICE_RENAMES[service])
     renames.update({"PULocationID": "pickup_location_id", "DOLocationID": "dropoff_location_id"})
     kept = conform_columns(raw, renames, ["pickup_datetime", "dropoff_datetime", "pickup_location_id",
-                                          "dropoff_location_id", "fare_amount", "payment_type"])
+                                          "dropoff_location_id", "fare_amount", "payment_type", file_col])
     return kept.select(
         F.col("pickup_datetime").cast("timestamp_ntz"), F.col("dropoff_datetime").cast("timestamp_ntz"),
         F.col("pickup_location_id").cast("int"), F.col("dropoff_location_id").cast("int"),
         F.col("fare_amount").cast("double"), F.col("payment_type").cast("int"),
-        F.lit(service).alias("taxi_type"), _ts(extracted_at).alias("extracted_at"))
+        F.lit(service).alias("taxi_type"), _ts(extracted_at).alias("extracted_at"), F.col(file_col).alias("source_file"))
+
+
+INGEST_MONTH = "pickup_month"
+INGEST_CHECKS = [DataTest("not_null", "pickup_datetime"), DataTest("not_null", "dropoff_datetime"), DataTest("not_null", "taxi_type"),
+                 DataTest("non_negative", "fare_amount")]
 
 
 def ingest_interval(spark: SparkSession, sources: dict[str, DataFrame], ingestion_path: str,
@@ -255,22 +259,21 @@ def ingest_interval(spark: SparkSession, sources: dict[str, DataFrame], ingestio
     """Append every service month from start's month through end's month, read whole.
 
     Returns the rows this run appended; each run has its own id, so two runs with one
-    extraction time stay apart. A range without rows appends nothing. Column checks are recorded beside the
-    table (``<table>_column_checks``) and do not stop the load.
+    extraction time stay apart. The table is partitioned by pickup month and keeps each row's file,
+    so that a window reads only its months and a file can be taken back. A range without rows
+    appends nothing. Column checks are recorded beside the table (``<table>_column_checks``) and do
+    not stop the load.
     """
-    parts = [conform_interval_trips(select_periods(df, svc, start, end, file_col), svc, extracted_at)
-             for svc, df in sources.items()]
-    batch = parts[0]
-    for p in parts[1:]:
-        batch = batch.unionByName(p)
+    parts = []
+    for service, rows in sources.items():
+        chosen = select_periods(rows, service, start, end, file_col)
+        parts.append(conform_interval_trips(chosen, service, extracted_at, file_col))
     run_value = f"run-{uuid.uuid4().hex}"
-    batch = batch.withColumn("__run", F.lit(run_value))
-    batch.write.mode("append").partitionBy("__run").parquet(ingestion_path)
-    appended = spark.read.schema(batch.schema).parquet(ingestion_path).where(F.col("__run") == run_value).drop("__run")
-    checks = run_checks(appended, [DataTest("not_null", "pickup_datetime"),
-                                   DataTest("not_null", "dropoff_datetime"),
-                                   DataTest("not_null", "taxi_type"),
-                                   DataTest("non_negative", "fare_amount")])
+    batch = (union_all(parts).withColumn("__run", F.lit(run_value)).withColumn(INGEST_MONTH, month_of("pickup_datetime")))
+    distribute_for_partitioned_write(batch, [INGEST_MONTH]).write.mode("append").partitionBy(INGEST_MONTH).parquet(ingestion_path)
+    appended = (spark.read.schema(batch.schema).parquet(ingestion_path).where(F.col("__run") == run_value)
+                .select(*INTERVAL_COLUMNS))
+    checks = run_checks(appended, INGEST_CHECKS)
     checks.withColumn("run", F.lit(run_value)).write.mode("append").parquet(f"{ingestion_path}_column_checks")
     return appended
 
@@ -286,15 +289,22 @@ def interval_trip_ingest_job(spark: SparkSession, root: str, start: dt.date = dt
     return ingest_interval(spark, _interval_sources(spark, root), f"{base}/trips", start, end, extracted_at)
 
 
-def stage_interval_trips(ingested: DataFrame, payments: DataFrame, start, end) -> DataFrame:
-    """One window of the staging table: valid rows, one per trip key (latest extract), payment names."""
-    window = filter_interval(ingested, "pickup_datetime", start, end)
+STAGING_KEY = ["pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id", "fare_amount"]
+
+
+def stage_interval_trips(ingested: DataFrame, payments: DataFrame, start=None, end=None) -> DataFrame:
+    """One window of the staging table (or all of it): valid rows, one per trip key (latest extract), payment names.
+
+    Of an ingestion table, only the months of the window are read.
+    """
+    window = ingested if start is None else filter_interval(ingested, "pickup_datetime", start, end)
+    if start is not None and INGEST_MONTH in ingested.columns:
+        window = window.where(F.col(INGEST_MONTH).between(month_of(_ts(start)), month_of(_ts(end))))
     valid = window.where(
         F.col("pickup_datetime").isNotNull() & F.col("dropoff_datetime").isNotNull()
         & F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull()
         & F.col("fare_amount").isNotNull() & (F.col("fare_amount") >= 0))
-    key = ["pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id", "fare_amount"]
-    latest = dedup_first(valid, key, -timestamp_order_key("extracted_at", nulls_last=False))
+    latest = dedup_first(valid.select(*INTERVAL_COLUMNS), STAGING_KEY, -timestamp_order_key("extracted_at", nulls_last=False))
     names = checked_broadcast(payments.select(F.col("payment_type").alias("__pt"),
                                               F.col("description").alias("payment_type_name")))
     named = latest.join(names, latest["payment_type"] == names["__pt"], "left").drop("__pt")
@@ -305,27 +315,36 @@ def rebuild_window(spark: SparkSession, table_path: str, new_rows: DataFrame, ts
                    partition_col: str = "pickup_month") -> DataFrame:
     """Delete a window's rows and insert the new ones, rewriting only the touched partitions.
 
-    The table is partitioned by the month of ``ts``. Months overlapping the
-    window are recomputed from their old rows outside the window plus the new
-    rows, staged, then swapped in by dynamic partition overwrite. Rows outside
-    the window are left as they were, and a month that keeps no row is emptied.
+    The table is partitioned by the month of ``ts``. Rows outside the window are left as they were,
+    and a month that keeps no row is emptied.
     """
-    staged_path = f"{table_path}__staged"
-    new_p = new_rows.withColumn(partition_col, month_of(ts))
-    schema = new_p.schema
-    old = read_parquet_if_exists(spark, table_path, schema)
-    lo, hi = _ts(start), _ts(end)
     first, last = str(start)[:7], str(end)[:7]
-    touched_months = [m for m in partition_values(spark, table_path, partition_col) if first <= m[:7] <= last]
+    months = [m for m in partition_values(spark, table_path, partition_col) if first <= m[:7] <= last]
+    inside = (F.col(ts) >= _ts(start)) & (F.col(ts) < _ts(end))
+    return _replace_rows(spark, table_path, new_rows, ts, inside, months, partition_col)
+
+
+def rebuild_days(spark: SparkSession, table_path: str, new_rows: DataFrame, ts: str, days: Sequence[dt.date],
+                 partition_col: str = "pickup_month") -> DataFrame:
+    """Delete the rows of some days, which need not be neighbours, and insert the new ones; see ``rebuild_window``."""
+    touched = {str(d.replace(day=1)) for d in days}
+    months = [m for m in partition_values(spark, table_path, partition_col) if m in touched]
+    return _replace_rows(spark, table_path, new_rows, ts, F.to_date(ts).isin(list(days)), months, partition_col)
+
+
+def _replace_rows(spark: SparkSession, table_path: str, new_rows: DataFrame, ts: str, replaced: Column, months: Sequence[str],
+                  partition_col: str) -> DataFrame:
+    """Swap in the months anew: what they hold apart from the ``replaced`` rows, and the new rows."""
+    new = new_rows.withColumn(partition_col, month_of(ts))
+    old = read_parquet_if_exists(spark, table_path, new.schema)
     if old is not None:
-        touched = F.col(partition_col).between(F.trunc(F.to_date(lo), "month"), F.trunc(F.to_date(hi), "month"))
-        kept = old.where(touched).where(F.col(ts).isNull() | (F.col(ts) < lo) | (F.col(ts) >= hi))
-        new_p = kept.unionByName(new_p)
-    new_p.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.schema(schema).parquet(staged_path)
-    replace_partitions(staged, table_path, partition_col, touched_months)
+        kept = old.where(F.col(partition_col).cast("string").isin(list(months))).where(~F.coalesce(replaced, F.lit(False)))
+        new = kept.unionByName(new)
+    staged_path = f"{table_path}__staged"
+    new.write.mode("overwrite").parquet(staged_path)
+    replace_partitions(spark.read.schema(new.schema).parquet(staged_path), table_path, partition_col, months)
     remove_own_dir(spark, staged_path)
-    return spark.read.schema(schema).parquet(table_path)
+    return spark.read.schema(new.schema).parquet(table_path)
 
 
 def interval_trip_staging_job(spark: SparkSession, root: str, start: str = "2024-01-01",
@@ -336,7 +355,7 @@ def interval_trip_staging_job(spark: SparkSession, root: str, start: str = "2024
     first, last = dt.date(2023, 1, 1), dt.date(2024, 12, 31)
     ingest_interval(spark, src, f"{base}/ingestion", first, last, "2025-01-01 06:00:00")
     ingest_interval(spark, src, f"{base}/ingestion", first, last, "2025-01-02 06:00:00")
-    ingested = spark.read.parquet(f"{base}/ingestion").drop("__run")
+    ingested = spark.read.parquet(f"{base}/ingestion")
     rows = stage_interval_trips(ingested, T.payments(spark, root), start, end)
     table = rebuild_window(spark, f"{base}/staging", rows, "pickup_datetime", start, end)
     return filter_interval(table, "pickup_datetime", start, end).drop("pickup_month")
@@ -362,65 +381,7 @@ def daily_trip_report_job(spark: SparkSession, root: str, start: str = "2024-01-
     return filter_interval(table, "pickup_date", start, end).drop("report_month")
 
 
-# Incremental trip fact --------------------------------------------------------------------
-
-def _stored_fact(spark: SparkSession, fact_path: str) -> DataFrame | None:
-    """The fact with every column that any load has added, or None before the first load."""
-    if not partition_values(spark, fact_path, "pickup_month"):
-        return None
-    return spark.read.option("mergeSchema", "true").parquet(fact_path)
-
-
-def latest_pickup(spark: SparkSession, fact_path: str, ts: str = "pickup_datetime") -> dt.datetime | None:
-    """The fact's latest pickup, read from its newest month alone."""
-    months = [v for v in partition_values(spark, fact_path, "pickup_month") if re.fullmatch(r"\d{4}-\d{2}-\d{2}", v)]
-    if not months:
-        return None
-    return _stored_fact(spark, fact_path).where(F.col("pickup_month") == F.lit(max(months)).cast("date")).agg(F.max(ts)).first()[0]
-
-
-def upsert_fact(spark: SparkSession, fact_path: str, source: DataFrame, key: str = "trip_id",
-                ts: str = "pickup_datetime", lookback: dt.timedelta | None = None) -> DataFrame:
-    """Take source trips newer than the fact's latest pickup and upsert them by trip id.
-
-    ``lookback`` also takes trips up to that much older, so that late ones arrive. The fact is
-    partitioned by pickup month. A trip id is a hash of the trip key, which includes the pickup
-    time, so a replaced row always sits in the same month as its replacement: only the months of the
-    taken rows are rewritten. An empty or absent fact counts as a first run. Columns new in the
-    source are added, old rows reading NULL; later loads keep their values.
-    """
-    target = _stored_fact(spark, fact_path)
-    high = latest_pickup(spark, fact_path, ts)
-    if high is not None:
-        source = source.where(F.col(ts) > _ts(high - (lookback or dt.timedelta())))
-    taken = source.withColumn("pickup_month", month_of(ts))
-    if target is not None:
-        staged_path = f"{fact_path}__staged"
-        months = taken.select("pickup_month").distinct()
-        old = target.join(checked_broadcast(months), "pickup_month", "left_semi")
-        kept = old.join(taken.select(key), key, "left_anti")
-        kept.unionByName(taken, allowMissingColumns=True).write.mode("overwrite").parquet(staged_path)
-        taken = spark.read.parquet(staged_path)
-    overwrite_partitions(taken, fact_path, ["pickup_month"])
-    if target is not None:
-        remove_own_dir(spark, staged_path)
-    stored = _stored_fact(spark, fact_path)
-    return stored if stored is not None else taken
-
-
-def trip_fact_incremental_job(spark: SparkSession, root: str, first_cut: str = "2024-07-01") -> DataFrame:
-    """First run on trips before ``first_cut``, second run on the trips after the fact's latest; returns the fact.
-
-    The second run filters the raw trips, before they are cleaned and deduplicated: the pickup is part
-    of a trip's key, so copies of a trip are never split by it.
-    """
-    fact_path = f"{run_dir(spark, 'fct_trips_incremental')}/fct_trips"
-    upsert_fact(spark, fact_path, star_fact(spark, root, lambda ts: F.col(ts) < _ts(first_cut)))
-    high = latest_pickup(spark, fact_path)
-    newer = (lambda ts: F.col(ts) > _ts(high)) if high is not None else None
-    result = upsert_fact(spark, fact_path, star_fact(spark, root, newer))
-    return result.select(*[c for c, _ in star.FACT_CONTRACT])
-
+# Trip fact from chosen raw trips -----------------------------------------------------------
 
 def star_fact(spark: SparkSession, root: str, picked_up: Callable[[str], Column] | None = None) -> DataFrame:
     """The trip fact of all raw trips, or of those whose pickup column passes ``picked_up``."""

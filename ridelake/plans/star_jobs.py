@@ -3,7 +3,7 @@
 Each job takes ``(spark, root)``: ``root`` holds the raw tables as
 ``{root}/{name}.parquet``. Jobs that publish tables write them under a fresh
 folder inside the cluster's shared checkpoint folder and return what they
-read back.
+read back. Reports read the stored star schema, which the first of them builds.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.time import month_of
 from ridelake.operators.aggregates import mean_of
 from ridelake.plans import star
+from ridelake.plans.star_schema import TESTED, StarSchema
 from ridelake.quality.checks import assert_checks_pass, run_check_suites, run_checks, DataTest
 from ridelake.quality.contract import contract_differences, enforce_contract
 from ridelake.quality.model_tests import all_model_tests, fact_tests
@@ -69,7 +70,7 @@ def trip_fact_build_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_vendors_job(spark: SparkSession, root: str) -> DataFrame:
-    return star.dim_vendors(trip_fact(spark, root))
+    return StarSchema(spark, root).relation("dim_vendors")
 
 
 def monthly_zone_revenue_job(spark: SparkSession, root: str) -> DataFrame:
@@ -93,32 +94,14 @@ def fact_data_tests_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_model_data_tests_job(spark: SparkSession, root: str) -> DataFrame:
-    """All 34 declared tests of the models and seeds, written layer by layer.
+    """All 34 declared tests of the models and seeds on the stored relations. Reports failures without raising."""
+    schema = StarSchema(spark, root)
+    return run_check_suites(all_model_tests({model: schema.relation(name) for model, name in TESTED.items()}))
 
-    Layers are persisted first so each test reads a stored table rather than
-    recomputing the whole chain. Reports failures per test without raising.
-    """
-    out = run_dir(spark, "model_tests")
-    models = {
-        "stg_green": materialize_table(staged_green(spark, root), f"{out}/stg_green"),
-        "stg_yellow": materialize_table(staged_yellow(spark, root), f"{out}/stg_yellow"),
-        "stg_fhv": materialize_table(staged_fhv(spark, root), f"{out}/stg_fhv"),
-        "payment_lookup": T.payments(spark, root),
-        "dim_zones": materialize_table(zone_dimension(spark, root), f"{out}/dim_zones"),
-    }
-    unioned = star.union_trips(models["stg_green"], models["stg_yellow"])
-    models["int_trips"] = materialize_table(star.clean_trips(unioned, models["payment_lookup"]),
-                                            f"{out}/int_trips")
-    models["fct_trips"] = materialize_table(star.fact_trips(models["int_trips"], models["dim_zones"]),
-                                            f"{out}/fct_trips")
-    models["dim_vendors"] = star.dim_vendors(models["fct_trips"])
-    models["fct_monthly_zone_revenue"] = star.monthly_zone_revenue(models["fct_trips"])
-    return run_check_suites(all_model_tests(models))
-
-
-def fact_contract_check_job(spark: SparkSession, root: str) -> DataFrame:
-    """Differences between the built fact's schema and the 27 declared columns."""
-    return contract_differences(spark, trip_fact(spark, root), star.FACT_CONTRACT)
+
+def fact_contract_check_job(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Differences between the stored fact's columns and the 27 declared; a fact that has any is not written at all."""
+    return contract_differences(spark, StarSchema(spark, root, database).relation("trip_fact"), star.FACT_CONTRACT)
 
 
 def fact_mart_reconciliation(fact: DataFrame, mart: DataFrame) -> DataFrame:
@@ -136,9 +119,10 @@ def fact_mart_reconciliation(fact: DataFrame, mart: DataFrame) -> DataFrame:
                     "mart_total", matches.alias("matches"))
 
 
-def fact_mart_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
-    fact = trip_fact(spark, root)
-    return fact_mart_reconciliation(fact, star.monthly_zone_revenue(fact))
+def fact_mart_reconciliation_job(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """The stored fact against the stored mart, so that a mart left behind by its fact shows."""
+    schema = StarSchema(spark, root, database)
+    return fact_mart_reconciliation(schema.relation("trip_fact"), schema.relation("monthly_zone_revenue"))
 
 
 def zone_pair_trip_stats(fact: DataFrame) -> DataFrame:
@@ -151,7 +135,7 @@ def zone_pair_trip_stats(fact: DataFrame) -> DataFrame:
 
 
 def zone_pair_trip_stats_job(spark: SparkSession, root: str) -> DataFrame:
-    return zone_pair_trip_stats(trip_fact(spark, root))
+    return zone_pair_trip_stats(StarSchema(spark, root).relation("trip_fact"))
 
 
 def payment_mix_by_month(fact: DataFrame) -> DataFrame:
@@ -170,7 +154,7 @@ def payment_mix_by_month(fact: DataFrame) -> DataFrame:
 
 
 def payment_mix_by_month_job(spark: SparkSession, root: str) -> DataFrame:
-    return payment_mix_by_month(trip_fact(spark, root))
+    return payment_mix_by_month(StarSchema(spark, root).relation("trip_fact"))
 
 
 def top_revenue_zones(mart: DataFrame, service: str = "Green", year: int = 2024,
@@ -184,7 +168,7 @@ def top_revenue_zones(mart: DataFrame, service: str = "Green", year: int = 2024,
 
 def top_revenue_zones_job(spark: SparkSession, root: str, service: str = "Green",
                           year: int = 2024, k: int = 3) -> DataFrame:
-    return top_revenue_zones(star.monthly_zone_revenue(trip_fact(spark, root)), service, year, k)
+    return top_revenue_zones(StarSchema(spark, root).relation("monthly_zone_revenue"), service, year, k)
 
 
 def monthly_trip_total(mart: DataFrame, service: str = "Green", year: int = 2023,
@@ -197,7 +181,7 @@ def monthly_trip_total(mart: DataFrame, service: str = "Green", year: int = 2023
 
 def monthly_trip_total_job(spark: SparkSession, root: str, service: str = "Green",
                            year: int = 2023, month: int = 10) -> DataFrame:
-    return monthly_trip_total(star.monthly_zone_revenue(trip_fact(spark, root)), service, year, month)
+    return monthly_trip_total(StarSchema(spark, root).relation("monthly_zone_revenue"), service, year, month)
 
 
 def vendor_monthly_kpis(fact: DataFrame) -> DataFrame:
@@ -213,7 +197,7 @@ def vendor_monthly_kpis(fact: DataFrame) -> DataFrame:
 
 
 def vendor_monthly_kpis_job(spark: SparkSession, root: str) -> DataFrame:
-    return vendor_monthly_kpis(trip_fact(spark, root))
+    return vendor_monthly_kpis(StarSchema(spark, root).relation("trip_fact"))
 
 
 def hot_zone_hourly_profile(fact: DataFrame) -> DataFrame:
@@ -224,4 +208,4 @@ def hot_zone_hourly_profile(fact: DataFrame) -> DataFrame:
 
 
 def hot_zone_hourly_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    return hot_zone_hourly_profile(trip_fact(spark, root))
+    return hot_zone_hourly_profile(StarSchema(spark, root).relation("trip_fact"))

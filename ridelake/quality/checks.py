@@ -53,11 +53,21 @@ def check_sign(df: DataFrame, c: str, strict: bool = False) -> DataFrame:
     return df.where(F.col(c) <= 0) if strict else df.where(F.col(c) < 0)
 
 
-def check_scalar(spark: SparkSession, query: str, expected) -> DataFrame:
-    """A one-value query must equal a constant (NULL-safe); returns one row when it does not."""
-    got = spark.sql(query)
-    value = F.col(got.columns[0])
-    return got.where(~value.eqNullSafe(F.lit(expected)))
+@dataclass(frozen=True)
+class ScalarCheck:
+    """A question whose one answer must equal a number. Its SQL names tables in braces: ``SELECT count(*) FROM {trips}``."""
+
+    name: str
+    question: str
+    expected: int
+
+
+def check_scalar(spark: SparkSession, check: ScalarCheck, tables: dict[str, DataFrame]) -> DataFrame:
+    """One row: ``check, observed, expected``; ``observed`` is NULL if the question has no answer."""
+    used = {name: df for name, df in tables.items() if f"{{{name}}}" in check.question}
+    answer = spark.sql(check.question, **used)
+    return (answer.agg(F.first(answer.columns[0]).cast("bigint").alias("observed"))
+            .select(F.lit(check.name).alias("check"), "observed", F.lit(check.expected).cast("bigint").alias("expected")))
 
 
 @dataclass

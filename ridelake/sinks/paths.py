@@ -42,3 +42,14 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of one partition column present under a partitioned table's folder."""
     prefix = f"{column}="
     return [d[len(prefix):] for d in child_dirs(spark, path) if d.startswith(prefix)]
+
+
+def folder_state(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the files directly under ``path`` (or of the file itself); '' if it is absent.
+
+    Two equal states mean that the same files are there.
+    """
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return ""
+    return "\n".join(sorted(f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(p)))

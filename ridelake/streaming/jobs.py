@@ -14,25 +14,27 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.plans.store import TripStore
 from ridelake.session import run_dir
 from ridelake.sinks.paths import read_parquet_if_exists
 from ridelake.sinks.tables import ensure_database
 from ridelake.sources import tables as T
 from ridelake.streaming import messages as M
 from ridelake.streaming import windows as W
-from ridelake.streaming.sinks import (BATCH, append_sink, read_result, sessions_sink, upsert_sink,
-                                      windowed_sink)
-from ridelake.streaming.source import read_message_stream, spool_message_log
+from ridelake.streaming.sinks import (BATCH, EVENT_DATE, SESSION_DAYS, append_sink, once_sink, read_result, sessions_sink,
+                                      start_run, upsert_sink, windowed_sink)
+from ridelake.streaming.source import read_message_stream, spool_message_log, with_event_time
 
 WATERMARK_DELAY = "5 seconds"
+CHECKPOINT_EVERY = "10 seconds"
 
 
 def run_stream(spark: SparkSession, stream: DataFrame, sink: Callable, checkpoint: str,
                trigger: str = "availableNow", max_batches: int | None = None) -> None:
     """Start a ``foreachBatch`` query and wait for it.
 
-    ``availableNow`` stops once the source is idle. ``max_batches`` stops a
-    processing-time query after that many batches (used to interrupt a run).
+    ``availableNow`` stops once the source is idle. ``max_batches`` stops a query that runs every 10
+    seconds after that many batches, or sooner if no messages are left (used to interrupt a run).
     """
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if max_batches is not None:
@@ -42,8 +44,8 @@ def run_stream(spark: SparkSession, stream: DataFrame, sink: Callable, checkpoin
             sink(batch, batch_id)
             done["n"] += 1
 
-        q = writer.foreachBatch(counted).trigger(processingTime="0 seconds").start()
-        while q.isActive and done["n"] < max_batches:
+        q = writer.foreachBatch(counted).trigger(processingTime=CHECKPOINT_EVERY).start()
+        while q.isActive and done["n"] < max_batches and not (q.lastProgress and q.lastProgress["numInputRows"] == 0):
             q.awaitTermination(0.2)
         q.stop()
         return
@@ -54,24 +56,36 @@ def run_stream(spark: SparkSession, stream: DataFrame, sink: Callable, checkpoin
     q.awaitTermination()
 
 
-def green_events(stream: DataFrame) -> DataFrame:
-    """Decodable green ride events with event time and a 5-second watermark declared."""
-    return M.decodable(M.decode_green_rides(stream)).withWatermark("event_time", WATERMARK_DELAY)
+def green_events(stream: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Decodable green ride events with event time and a watermark declared."""
+    return with_event_time(M.decodable(M.decode_green_rides(stream)), "lpep_pickup_datetime", delay)
 
 
-def _spooled(spark: SparkSession, root: str, name: str, segments: int = 4) -> str:
+def message_log(root: str) -> str:
+    """The stored message log as a pattern, because a stream takes a single file only that way."""
+    path = T.table_path(root, T.MESSAGES)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _segments(spark: SparkSession, root: str, name: str) -> str:
+    """A folder for a job that needs several batches, with the message log cut into segments."""
     base = run_dir(spark, name)
-    spool_message_log(T.messages(spark, root), f"{base}/log", segments)
+    spool_message_log(T.messages(spark, root), f"{base}/log", 4)
     return base
 
 
 # Consumed rides and rejects ---------------------------------------------------------------
 
-def consume_rides(spark: SparkSession, log_dir: str, base: str, files_per_batch: int = 8) -> tuple[str, str]:
-    """Append decodable rides to a table emptied at start, and rejects to a quarantine table."""
-    table, rejects = f"{base}/rides", f"{base}/rejects"
-    stream = M.decode_green_rides(read_message_stream(spark, log_dir, files_per_batch))
-    run_stream(spark, stream, append_sink(table, rejects, M.rides_table_rows, M.rejected), f"{base}/ckpt_rides")
+def consume_rides(spark: SparkSession, log: str, base: str, files_per_batch: int = 8) -> tuple[str, str]:
+    """Append decodable rides to a table and rejects to a quarantine table.
+
+    A new run empties both before its first batch; a run that goes on from its checkpoint keeps them.
+    """
+    table, rejects, checkpoint = f"{base}/rides", f"{base}/rejects", f"{base}/ckpt_rides"
+    start_run(spark, table, M.RIDES_TABLE_DDL, checkpoint)
+    start_run(spark, rejects, M.REJECTS_DDL, checkpoint)
+    stream = M.decode_green_rides(read_message_stream(spark, log, files_per_batch))
+    run_stream(spark, stream, append_sink(table, rejects, M.rides_table_rows, M.rejected), checkpoint)
     return table, rejects
 
 
@@ -81,14 +95,12 @@ def read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def stream_rides_to_table_job(spark: SparkSession, root: str) -> DataFrame:
-    base = _spooled(spark, root, "rides_stream")
-    table, _ = consume_rides(spark, f"{base}/log", base)
+    table, _ = consume_rides(spark, message_log(root), run_dir(spark, "rides_stream"))
     return read_batches(spark, table, M.RIDES_TABLE_DDL)
 
 
 def quarantine_bad_messages_job(spark: SparkSession, root: str) -> DataFrame:
-    base = _spooled(spark, root, "rides_quarantine")
-    _, rejects = consume_rides(spark, f"{base}/log", base)
+    _, rejects = consume_rides(spark, message_log(root), run_dir(spark, "rides_quarantine"))
     return read_batches(spark, rejects, M.REJECTS_DDL)
 
 
@@ -96,18 +108,25 @@ def long_trip_count(rides: DataFrame, above: float = 5.0) -> DataFrame:
     return rides.where(F.col("trip_distance") > above).agg(F.count(F.lit(1)).alias("trip_count"))
 
 
-def long_trip_count_job(spark: SparkSession, root: str) -> DataFrame:
-    return long_trip_count(stream_rides_to_table_job(spark, root))
+def unified_rides(spark: SparkSession, log: str, base: str, files_per_batch: int = 8) -> DataFrame:
+    """Each ride of both topics once, however often and in whatever order its message was sent."""
+    table, checkpoint = f"{base}/unified", f"{base}/ckpt_unified"
+    start_run(spark, table, M.UNIFIED_RIDES_DDL, checkpoint)
+    stream = M.decode_all_rides(read_message_stream(spark, log, files_per_batch))
+    run_stream(spark, stream, once_sink(table, "ride", "pickup_datetime"), checkpoint)
+    return spark.read.schema(f"{M.UNIFIED_RIDES_DDL}, {EVENT_DATE} date, {BATCH} int").parquet(table).drop(EVENT_DATE, BATCH)
+
+
+def unified_ride_table_job(spark: SparkSession, root: str) -> DataFrame:
+    return unified_rides(spark, message_log(root), run_dir(spark, "unified_rides"))
 
 
 # Window results ---------------------------------------------------------------------------
 
 def windowed_job(spark: SparkSession, root: str, name: str, compute: Callable[[DataFrame], DataFrame],
-                 spill_days: int = 0, files_per_batch: int = 8) -> DataFrame:
-    base = _spooled(spark, root, name)
-    stream = green_events(read_message_stream(spark, f"{base}/log", files_per_batch))
-    sink = windowed_sink(f"{base}/events", f"{base}/result", compute, spill_days)
-    run_stream(spark, stream, sink, f"{base}/ckpt")
+                 events: Callable[[DataFrame], DataFrame] = green_events) -> DataFrame:
+    base = run_dir(spark, name)
+    run_stream(spark, events(read_message_stream(spark, message_log(root))), windowed_sink(f"{base}/result", compute), f"{base}/ckpt")
     return read_result(spark, f"{base}/result")
 
 
@@ -120,42 +139,34 @@ def hourly_tip_totals_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sliding_zone_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return windowed_job(spark, root, "zone_counts_sliding",
-                        lambda ev: W.sliding_zone_counts(ev, "1 hour", "15 minutes"), spill_days=1)
+    return windowed_job(spark, root, "zone_counts_sliding", lambda ev: W.sliding_zone_counts(ev, "1 hour", "15 minutes"))
 
 
 def zone_sessions_job(spark: SparkSession, root: str, files_per_batch: int = 8) -> DataFrame:
-    base = _spooled(spark, root, "zone_sessions")
-    stream = green_events(read_message_stream(spark, f"{base}/log", files_per_batch))
+    base = run_dir(spark, "zone_sessions")
+    stream = green_events(read_message_stream(spark, message_log(root), files_per_batch))
     run_stream(spark, stream, sessions_sink(f"{base}/events", f"{base}/sessions"), f"{base}/ckpt")
-    return spark.read.parquet(f"{base}/sessions").drop("session_date")
+    return spark.read.parquet(f"{base}/sessions").drop(SESSION_DAYS)
 
 
 def epoch_events(stream: DataFrame) -> DataFrame:
     return M.decode_epoch_rides(stream).where(F.col("event_time").isNotNull())
 
 
-def hourly_zone_revenue_epoch_job(spark: SparkSession, root: str, files_per_batch: int = 8) -> DataFrame:
-    base = _spooled(spark, root, "zone_revenue_epoch")
-    stream = epoch_events(read_message_stream(spark, f"{base}/log", files_per_batch))
-    sink = windowed_sink(f"{base}/events", f"{base}/result", W.hourly_zone_revenue)
-    run_stream(spark, stream, sink, f"{base}/ckpt")
-    return read_result(spark, f"{base}/result")
+def hourly_zone_revenue_epoch_job(spark: SparkSession, root: str) -> DataFrame:
+    return windowed_job(spark, root, "zone_revenue_epoch", W.hourly_zone_revenue, epoch_events)
 
 
 # Restart from a checkpoint ----------------------------------------------------------------
 
 def stream_restart_resume_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the zone-count stream for two batches, stop, restart from the checkpoint to the end."""
-    base = _spooled(spark, root, "zone_counts_restart", segments=4)
-    compute = (lambda ev: W.tumbling_zone_counts(ev, "5 minutes"))
-    sink = windowed_sink(f"{base}/events", f"{base}/result", compute)
-    ckpt = f"{base}/ckpt"
-    first = green_events(read_message_stream(spark, f"{base}/log", files_per_batch=1))
-    run_stream(spark, first, sink, ckpt, max_batches=2)
+    base = _segments(spark, root, "zone_counts_restart")
+    log, sink, ckpt = f"{base}/log/segment-*", windowed_sink(f"{base}/result", W.tumbling_zone_counts), f"{base}/ckpt"
+    run_stream(spark, green_events(read_message_stream(spark, log, files_per_batch=1)), sink, ckpt, max_batches=2)
     # The restart asks for the newest files first; the checkpoint's file log decides what is new.
     again = green_events(spark.readStream.schema(M.MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1)
-                         .option("latestFirst", "true").parquet(f"{base}/log/segment-*"))
+                         .option("latestFirst", "true").parquet(log))
     run_stream(spark, again, sink, ckpt)
     return read_result(spark, f"{base}/result")
 
@@ -168,13 +179,12 @@ def late_event_policy_job(spark: SparkSession, root: str, size: str = "1 hour",
 
     ``drop``: Spark's watermark; events behind it when they arrive are ignored
     and each batch upserts the counts it changed. ``revise``: every event
-    counts and late ones revise stored rows (event store and recompute).
+    counts and late ones revise stored rows (sums per batch).
     """
-    base = _spooled(spark, root, "late_policy", segments=4)
+    base = _segments(spark, root, "late_policy")
     # drop: stateful aggregation in update mode, upserted by window and zone.
     dropped = f"{base}/drop"
-    agg = (M.decodable(M.decode_green_rides(read_message_stream(spark, f"{base}/log", 1)))
-           .withWatermark("event_time", delay)
+    agg = (green_events(read_message_stream(spark, f"{base}/log/segment-*", 1), delay)
            .groupBy(F.window("event_time", size).alias("w"), F.col("PULocationID").alias("pulocationid"))
            .agg(F.count(F.lit(1)).alias("num_trips"))
            .select(F.col("w.start").alias("window_start"), "pulocationid", "num_trips"))
@@ -183,9 +193,9 @@ def late_event_policy_job(spark: SparkSession, root: str, size: str = "1 hour",
 
     writer = agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", f"{base}/ckpt_drop")
     writer.trigger(availableNow=True).start().awaitTermination()
-    revise_stream = green_events(read_message_stream(spark, f"{base}/log", 1))
+    revise_stream = green_events(read_message_stream(spark, f"{base}/log/segment-*", 1))
     run_stream(spark, revise_stream,
-               windowed_sink(f"{base}/events", f"{base}/revise", lambda ev: W.tumbling_zone_counts(ev, size)),
+               windowed_sink(f"{base}/revise", lambda ev: W.tumbling_zone_counts(ev, size)),
                f"{base}/ckpt_revise")
     d = read_parquet_if_exists(spark, dropped)
     r = read_result(spark, f"{base}/revise").withColumn("policy", F.lit("revise"))
@@ -253,24 +263,35 @@ def best_tip_hour(tips: DataFrame, k: int = 1) -> DataFrame:
     return tips.orderBy(F.col("total_tips").desc(), F.col("window_start").asc()).limit(k)
 
 
+def stored_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The result table of a stream over the message log, stored by the first question that needs it."""
+    jobs = {"rides": stream_rides_to_table_job, "zone_counts": tumbling_zone_counts_job,
+            "sessions": zone_sessions_job, "tips": hourly_tip_totals_job}
+    return TripStore(spark, root).table(f"stream_{name}", lambda: jobs[name](spark, root))
+
+
+def long_trip_count_job(spark: SparkSession, root: str) -> DataFrame:
+    return long_trip_count(stored_stream(spark, root, "rides"))
+
+
 def windows_by_hour_job(spark: SparkSession, root: str) -> DataFrame:
-    return windows_by_hour(tumbling_zone_counts_job(spark, root))
+    return windows_by_hour(stored_stream(spark, root, "zone_counts"))
 
 
 def peak_hours_job(spark: SparkSession, root: str) -> DataFrame:
-    return peak_hours(tumbling_zone_counts_job(spark, root))
+    return peak_hours(stored_stream(spark, root, "zone_counts"))
 
 
 def busiest_slots_job(spark: SparkSession, root: str) -> DataFrame:
-    return busiest_slots(tumbling_zone_counts_job(spark, root))
+    return busiest_slots(stored_stream(spark, root, "zone_counts"))
 
 
 def longest_session_job(spark: SparkSession, root: str) -> DataFrame:
-    return longest_session(zone_sessions_job(spark, root))
+    return longest_session(stored_stream(spark, root, "sessions"))
 
 
 def best_tip_hour_job(spark: SparkSession, root: str) -> DataFrame:
-    return best_tip_hour(hourly_tip_totals_job(spark, root))
+    return best_tip_hour(stored_stream(spark, root, "tips"))
 
 
 # Publishing -------------------------------------------------------------------------------

@@ -122,6 +122,24 @@ def decode_epoch_rides(messages: DataFrame) -> DataFrame:
     )
 
 
+UNIFIED_RIDES_DDL = "topic string, pickup_datetime timestamp_ntz, PULocationID int, DOLocationID int, trip_distance double, total_amount double"
+
+
+def decode_all_rides(messages: DataFrame) -> DataFrame:
+    """Rides of both topics in one form, with ``ride``, a hash that messages of one ride share.
+
+    Messages that are not valid JSON or have no readable pickup are left out.
+    """
+    p = _parsed(messages.where(F.col("topic").isin(GREEN_TOPIC, EPOCH_TOPIC)), f"lpep_pickup_datetime string, {EPOCH_RIDE_JSON}")
+    j = F.col("__j")
+    pickup = (F.when(F.col("topic") == GREEN_TOPIC, parse_timestamp(j["lpep_pickup_datetime"]))
+              .otherwise(parse_epoch_or_text(j["tpep_pickup_datetime"]).cast("timestamp_ntz")))
+    return p.where("__valid").select(
+        "topic", pickup.alias("pickup_datetime"), *[_whole(j[c]).alias(c) for c in ("PULocationID", "DOLocationID")],
+        *[_number(j[c]).alias(c) for c in ("trip_distance", "total_amount")],
+        F.sha2(F.concat("topic", F.lit("\n"), "value"), 256).alias("ride")).where(F.col("pickup_datetime").isNotNull())
+
+
 # Publishing -------------------------------------------------------------------------------
 
 def fill_ride_defaults(trips: DataFrame) -> DataFrame:

@@ -1,13 +1,10 @@
-"""Keyed, replay-safe sinks for window results, driven by ``foreachBatch``.
+"""Replay-safe sinks for streamed results, driven by ``foreachBatch``.
 
 Late messages must revise stored results whatever their delay, which Spark's
-watermarked state would drop. So each micro-batch first lands its decoded
-events in an event store, partitioned by event date and batch id: replaying a
-batch overwrites exactly its own folders, which makes the sink exactly-once.
-Then only the result partitions the batch touched are recomputed from the
-store (partition-pruned) and swapped in by dynamic partition overwrite, which
-is the upsert by key. Work per batch grows with the dates or sessions touched,
-not with the whole history.
+watermarked state would drop. Counts and sums of windows are therefore stored per
+batch and added up on reading: a batch reads nothing but its own events, and a
+replayed batch replaces what it wrote before. Sessions can merge, so they keep an
+event store, from which only those that a batch can reach are made anew.
 """
 
 from __future__ import annotations
@@ -19,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.lookups import checked_broadcast
+from ridelake.session import run_dir
 from ridelake.sinks.paths import path_exists, read_parquet_if_exists, remove_own_dir
 from ridelake.sinks.tables import overwrite_partitions, replace_partitions
 from ridelake.streaming.windows import _seconds, zone_sessions
 
 EVENT_DATE = "event_date"
 BATCH = "batch_id"
+SESSION_DAYS = "session_days"
 
 
 def store_batch(batch: DataFrame, batch_id: int, events_path: str, ts: str = "event_time") -> list[dt.date]:
@@ -47,33 +46,25 @@ def read_events(spark: SparkSession, events_path: str, dates: list[dt.date] | No
     return ev.drop(BATCH)
 
 
-def refresh_windows(spark: SparkSession, events_path: str, result_path: str, touched: list[dt.date],
-                    compute: Callable[[DataFrame], DataFrame], spill_days: int = 0) -> None:
-    """Recompute the result rows whose window starts on an affected date and swap them in.
+# Columns that are added up over batches; all others identify a window.
+SUMS = ("num_trips", "total_tips", "total_revenue")
+WINDOW_DATE = "window_date"
 
-    ``spill_days`` covers windows that start on an earlier day than some of
-    their events (sliding windows crossing midnight).
-    """
-    if not touched:
-        return
-    affected = sorted({d - dt.timedelta(days=k) for d in touched for k in range(spill_days + 1)})
-    needed = sorted({d + dt.timedelta(days=k) for d in affected for k in range(spill_days + 1)})
-    res = compute(read_events(spark, events_path, needed))
-    res = res.withColumn("window_date", F.to_date("window_start")).where(F.col("window_date").isin(affected))
-    overwrite_partitions(res, result_path, ["window_date"])
 
-
-def windowed_sink(events_path: str, result_path: str, compute: Callable[[DataFrame], DataFrame],
-                  spill_days: int = 0):
-    """A ``foreachBatch`` function: store the batch, then refresh the touched windows."""
+def windowed_sink(result_path: str, compute: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function that stores what each batch adds to its windows."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        touched = store_batch(batch, batch_id, events_path)
-        refresh_windows(batch.sparkSession, events_path, result_path, touched, compute, spill_days)
+        part = compute(batch).withColumn(WINDOW_DATE, F.to_date("window_start")).withColumn(BATCH, F.lit(int(batch_id)))
+        overwrite_partitions(part, result_path, [WINDOW_DATE, BATCH])
     return run
 
 
 def read_result(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path).drop("window_date")
+    """The windows of all batches so far, their parts added up."""
+    parts = spark.read.parquet(result_path).drop(BATCH)
+    columns = [c for c in parts.columns if c != WINDOW_DATE]
+    keys = [c for c in columns if c not in SUMS]
+    return parts.groupBy(WINDOW_DATE, *keys).agg(*[F.sum(c).alias(c) for c in columns if c in SUMS]).select(*columns)
 
 
 def refresh_sessions(spark: SparkSession, events_path: str, sessions_path: str, batch_events: DataFrame,
@@ -83,11 +74,17 @@ def refresh_sessions(spark: SparkSession, events_path: str, sessions_path: str,
     For each zone in the batch, the range to recompute spans the batch's events
     and every stored session within one gap of them; outside that range every
     neighbouring event is more than a gap away, so sessions there are final.
+    Sessions are stored by their first and last day, and only those are opened
+    whose days the batch can reach.
     """
     gap_us = _seconds(gap) * 1_000_000
     touched = (batch_events.groupBy(F.col(zone).alias("pulocationid"))
                .agg(F.unix_micros(F.min(ts)).alias("lo"), F.unix_micros(F.max(ts)).alias("hi")))
     old = read_parquet_if_exists(spark, sessions_path)
+    if old is not None:
+        reach = touched.agg(F.to_date(F.timestamp_micros(F.min("lo") - gap_us)).cast("string"),
+                            F.to_date(F.timestamp_micros(F.max("hi") + gap_us)).cast("string")).first()
+        old = old.where((F.substring(SESSION_DAYS, 1, 10) <= reach[1]) & (F.substring(SESSION_DAYS, 12, 10) >= reach[0]))
     ranges = touched
     if old is not None:
         s = old.select("pulocationid", F.unix_micros("window_start").alias("s_lo"),
@@ -106,23 +103,22 @@ def refresh_sessions(spark: SparkSession, events_path: str, sessions_path: str,
     in_range = (ev.join(r, ev[zone].eqNullSafe(r["__z"]))
                 .where((t >= F.col("lo")) & (t <= F.col("hi"))).drop("__z", "lo", "hi"))
     fresh = zone_sessions(in_range, gap, ts, zone)
-    fresh = fresh.withColumn("session_date", F.to_date("window_start"))
+    fresh = fresh.withColumn(SESSION_DAYS, F.concat_ws("_", F.to_date("window_start"), F.to_date("window_end")))
     if old is None:
-        overwrite_partitions(fresh, sessions_path, ["session_date"])
+        overwrite_partitions(fresh, sessions_path, [SESSION_DAYS])
         return
     o = old.withColumn("__s", F.unix_micros("window_start"))
     replaced = (o.join(r, o["pulocationid"].eqNullSafe(r["__z"]))
                 .where((F.col("__s") >= F.col("lo")) & (F.col("__s") <= F.col("hi")))
-                .select(o["pulocationid"], "window_start"))
-    dates = fresh.select("session_date").unionByName(
-        replaced.select(F.to_date("window_start").alias("session_date"))).distinct()
-    kept = (old.join(dates, "session_date", "left_semi")
+                .select(o["pulocationid"], "window_start", SESSION_DAYS))
+    days = fresh.select(SESSION_DAYS).unionByName(replaced.select(SESSION_DAYS)).distinct()
+    kept = (old.join(days, SESSION_DAYS, "left_semi")
             .join(replaced, [old["pulocationid"].eqNullSafe(replaced["pulocationid"]),
                              old["window_start"] == replaced["window_start"]], "left_anti"))
     staged = f"{sessions_path}__staged"
-    replaced_dates = [str(r[0]) for r in dates.collect()]  # dates of stored sessions that the batch reaches
+    replaced_days = [r[0] for r in days.collect()]  # days of stored sessions that the batch reaches
     kept.unionByName(fresh).write.mode("overwrite").parquet(staged)
-    replace_partitions(spark.read.schema(old.schema).parquet(staged), sessions_path, "session_date", replaced_dates)
+    replace_partitions(spark.read.schema(old.schema).parquet(staged), sessions_path, SESSION_DAYS, replaced_days)
     remove_own_dir(spark, staged)
 
 
@@ -137,6 +133,12 @@ def sessions_sink(events_path: str, sessions_path: str, gap: str = "5 minutes"):
     return run
 
 
+def start_run(spark: SparkSession, table_path: str, ddl: str, checkpoint: str) -> None:
+    """Empty a table that batches are written to, unless ``checkpoint`` says that its run goes on."""
+    if path_exists(spark, table_path) and not path_exists(spark, checkpoint):
+        spark.createDataFrame([], f"{ddl}, {BATCH} int").write.mode("overwrite").partitionBy(BATCH).parquet(table_path)
+
+
 def append_sink(table_path: str, rejects_path: str | None = None,
                 rows: Callable[[DataFrame], DataFrame] | None = None,
                 rejects: Callable[[DataFrame], DataFrame] | None = None):
@@ -179,3 +181,24 @@ def upsert_sink(table_path: str, keys: list[str], partition_col: str, partition_
         overwrite_partitions(spark.read.parquet(staged), table_path, [partition_col])
         remove_own_dir(spark, staged)
     return run
+
+
+def once_sink(table_path: str, key: str, ts: str):
+    """A ``foreachBatch`` function that keeps one row per ``key`` over the whole life of a stream.
+
+    Rows with one key have one ``ts``, so a batch looks for its keys only on the days of its own rows.
+    A replayed batch does not see its earlier attempt and replaces it.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.dropDuplicates([key]).withColumn(EVENT_DATE, F.to_date(ts))
+        schema = rows.withColumn(BATCH, F.lit(int(batch_id))).schema
+        if path_exists(spark, table_path):
+            days = [r[0] for r in rows.select(EVENT_DATE).distinct().collect()]
+            stored = spark.read.schema(schema).parquet(table_path).where(F.col(EVENT_DATE).isin(days) & (F.col(BATCH) != int(batch_id)))
+            rows = rows.join(stored.select(key), key, "left_anti")
+        staged = run_dir(spark, "new_rows")
+        rows.write.parquet(staged)
+        overwrite_partitions(spark.read.schema(rows.schema).parquet(staged).withColumn(BATCH, F.lit(int(batch_id))), table_path, [EVENT_DATE, BATCH])
+        remove_own_dir(spark, staged)
+    return run

@@ -1,10 +1,10 @@
 """Stream sources for ride messages.
 
 In production the messages come from a Kafka topic (``format('kafka')``), whose
-records already have the message shape. Where no broker is available, a
-message log of Parquet segment files stands in for it: segments are written in
-append order and a file stream reads them one or more per micro-batch, with the
-seen-file log in the checkpoint playing the part of committed offsets.
+records already have the message shape. Where no broker is available, a stored
+message log is streamed file by file, with the seen-file log in the checkpoint
+playing the part of committed offsets. A log can be cut into segments in append
+order, where a job needs several batches.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def spool_message_log(messages: DataFrame, log_dir: str, segments: int = 4) -> l
 
 def read_message_stream(spark: SparkSession, log_dir: str | None = None, files_per_batch: int = 8,
                         kafka_options: dict | None = None) -> DataFrame:
-    """A streaming DataFrame of messages: from Kafka when options are given, else from a segment log.
+    """A streaming DataFrame of messages: from Kafka when options are given, else from the files that ``log_dir`` names.
 
     With Kafka, ``startingOffsets`` (earliest or latest) applies to the first run
     only; a restart resumes from the offsets in its checkpoint.
@@ -58,7 +58,7 @@ def read_message_stream(spark: SparkSession, log_dir: str | None = None, files_p
             reader = reader.option(k, v)
         return reader.load().select(*[F.col(f.name) for f in MESSAGE_SCHEMA.fields])
     return (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{log_dir}/segment-*"))
+            .parquet(log_dir))
 
 
 def with_event_time(df: DataFrame, col: str, delay: str = "5 seconds", parse=None) -> DataFrame:

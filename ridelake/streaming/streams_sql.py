@@ -149,3 +149,24 @@ SELECT strftime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_pickup_dateti
        CASE WHEN isnan(total_amount) THEN 0.0 ELSE coalesce(total_amount, 0.0) END AS total_amount
 FROM green_trips WHERE source_file = 'green_tripdata_2024-10.csv'
 """
+
+# Each ride of both topics once: messages with equal bytes are one ride.
+UNIFIED_RIDE_TABLE_SQL = r"""
+WITH m AS (
+  SELECT DISTINCT topic, value FROM ride_messages WHERE topic IN ('green-rides', 'rides-epoch')
+), j AS (
+  SELECT topic, regexp_replace(decode(value), ':\s*NaN', ': null', 'g') AS js FROM m
+), f AS (
+  SELECT topic, js, CASE topic WHEN 'green-rides' THEN json_extract(js, '$.lpep_pickup_datetime') ELSE json_extract(js, '$.tpep_pickup_datetime') END AS p
+  FROM j WHERE coalesce(json_valid(js), false)
+), t AS (
+  SELECT topic, js,
+         CASE WHEN topic = 'rides-epoch' AND json_type(p) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN make_timestamp(CAST(CAST(p AS DOUBLE) AS BIGINT) * 1000)
+              WHEN regexp_full_match(p ->> '$', '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(p ->> '$', '%Y-%m-%d %H:%M:%S') END AS pickup
+  FROM f
+)
+SELECT topic, pickup AS pickup_datetime, CAST(json_extract(js, '$.PULocationID') AS INTEGER) AS PULocationID,
+       CAST(json_extract(js, '$.DOLocationID') AS INTEGER) AS DOLocationID, CAST(json_extract(js, '$.trip_distance') AS DOUBLE) AS trip_distance,
+       CAST(json_extract(js, '$.total_amount') AS DOUBLE) AS total_amount
+FROM t WHERE pickup IS NOT NULL
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.merge import (DuplicateKeyError, after_high_water, delete_insert, merge_insert_only,
                                       merge_upsert, replace_interval)
-from ridelake.plans import layout, loads, star
+from ridelake.plans import fact_jobs, layout, loads, star
 from ridelake.session import run_dir
 from ridelake.sources import tables as T
 from ridelake.sources.files import scan_drifting_parquet
@@ -116,7 +116,7 @@ def test_audit_publishes_only_when_checks_pass(spark, sf0001):
 
 def test_incremental_fact_equals_full_build(spark, sf0001):
     full = loads.star_fact(spark, sf0001)
-    inc = loads.trip_fact_incremental_job(spark, sf0001)
+    inc = fact_jobs.trip_fact_incremental_job(spark, sf0001)
     cols = [c for c, _ in star.FACT_CONTRACT]
     assert bag(inc, cols) == bag(full, cols)
 
@@ -147,7 +147,7 @@ def test_drifting_files_align_and_widen(spark):
 def test_layout_questions_agree_on_every_layout(spark, sf0001):
     from ridelake.plans import analytics
     plain = T.yellow(spark, sf0001)
-    by_day = layout._partitioned_yellow(spark, sf0001, clustered=True)
+    by_day = layout.yellow_by_day(spark, sf0001, clustered=True)
     assert bag(analytics.vendors_in_period(plain)) == bag(analytics.vendors_in_period(by_day, partition_col="pickup_date"))
     assert bag(analytics.vendor_trip_count(plain)) == bag(analytics.vendor_trip_count(by_day, partition_col="pickup_date"))
     plan = analytics.vendor_trip_count(by_day, partition_col="pickup_date")._jdf.queryExecution().executedPlan().toString()
@@ -178,7 +178,7 @@ def test_freshness_grades(spark):
 def test_incremental_fact_equals_full_build_with_ties(spark, odd_dir):
     """The odd tables hold trip keys whose earliest dropoffs tie; both builds keep the same row."""
     full = loads.star_fact(spark, odd_dir)
-    inc = loads.trip_fact_incremental_job(spark, odd_dir)
+    inc = fact_jobs.trip_fact_incremental_job(spark, odd_dir)
     cols = [c for c, _ in star.FACT_CONTRACT]
     assert bag(inc, cols) == bag(full, cols)
     assert bag(loads.star_fact(spark, odd_dir), cols) == bag(full, cols)

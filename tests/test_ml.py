@@ -104,6 +104,7 @@ def test_metrics_and_tuning(spark, sf0001):
     assert [t["trial_id"] for t in sorted(trials, key=lambda t: t["trial_id"])] == [1, 2, 3, 4, 5]
     assert sum(t["is_best"] for t in trials) == 1
     assert all(0 <= t["l1"] <= 20 and t["l2"] in (0.0, 0.1, 1.0, 10.0) for t in trials)
+    assert len({round(t["mean_squared_error"], 6) for t in trials}) == 5
 
 
 def test_penalty_mapping():
@@ -117,3 +118,32 @@ def test_feature_info_rows(spark, sf0001):
     assert set(info) == set(TM.INPUTS)
     assert info["payment_type"]["category_count"] > 0 and info["payment_type"]["mean"] is None
     assert info["fare_amount"]["min"] <= info["fare_amount"]["median"] <= info["fare_amount"]["max"]
+
+
+def test_median_error_is_exact(spark):
+    rows = [(float(i), float(i * i % 17)) for i in range(100)]
+    found = TM.regression_metrics(spark.createDataFrame(rows, "tip_amount double, predicted_tip_amount double")).first()
+    assert found["median_absolute_error"] == pytest.approx(np.median([abs(a - b) for a, b in rows]))
+
+
+def test_monthly_errors_match_least_squares_and_count_new_categories(spark, sf001):
+    found = {str(r["month"])[:7]: r for r in MJ.tip_model_monthly_error_job(spark, sf001).collect()}
+    path = MJ.fit_year(spark, sf001, 2023)
+    trips = T.yellow(spark, sf001).where("fare_amount <> 0 AND tip_amount IS NOT NULL").toPandas()
+    numbers = trips[TM.NUMERIC].astype(float)
+    old, new = trips.source_file.str.contains("_2023-"), trips.source_file.str.contains("_2024-")
+    numbers = numbers.fillna(numbers[old].mean())
+    codes = {c: trips[c].astype(float).fillna(-1.0) for c in TM.CATEGORICAL}
+    x = np.hstack([numbers, *[codes[c].to_numpy()[:, None] == np.sort(codes[c][old].unique()) for c in TM.CATEGORICAL], np.ones((len(trips), 1))]).astype(float)
+    beta = np.linalg.lstsq(x[old], trips.tip_amount[old].to_numpy(float), rcond=None)[0]
+    seen = np.logical_and.reduce([codes[c].isin(codes[c][old].unique()) for c in TM.CATEGORICAL])
+    for month, row in found.items():
+        here = trips.source_file.str.contains(month)
+        assert (row["scored_rows"], row["new_category_rows"]) == ((here & seen).sum(), (here & ~seen).sum())
+        tips, guess = trips.tip_amount[here & seen], x[here & seen] @ beta
+        assert row["mean_predicted_tip"] == pytest.approx(guess.mean(), rel=0.02)
+        assert row["mean_absolute_error"] == pytest.approx(np.abs(tips - guess).mean(), rel=0.02)
+    assert len(found) == trips.source_file[new].nunique()
+    moved = T.yellow(spark, sf001).where("source_file = 'yellow_tripdata_2024-05.csv'").withColumn("PULocationID", F.lit(999).cast("long"))
+    unseen = TM.monthly_error(PipelineModel.load(path), moved).first()
+    assert unseen["scored_rows"] == 0 and unseen["new_category_rows"] > 0 and unseen["mean_tip"] is None and unseen["mean_absolute_error"] is None

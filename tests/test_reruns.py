@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.time import parse_epoch_or_text
 from ridelake.plans import loads
+from ridelake.plans.fact_jobs import new_table
+from ridelake.plans.star_schema import load_newer
 from ridelake.session import run_dir
 from ridelake.sinks.tables import write_partitioned
 from ridelake.sources import tables as T
@@ -21,14 +23,14 @@ def trips(spark, *rows, extra=""):
 
 
 def test_fact_keeps_a_column_added_later(spark):
-    path = f"{run_dir(spark, 'test_fact')}/fact"
-    loads.upsert_fact(spark, path, trips(spark, ("a", "2024-01-01"), ("b", "2024-02-01")))
-    loads.upsert_fact(spark, path, trips(spark, ("c", "2024-02-02", 9), extra=", toll int"))
-    found = loads.upsert_fact(spark, path, trips(spark, ("b", "2024-02-01", 1), ("d", "2024-02-03", 4), extra=", toll int"))
-    assert {(r["trip_id"], r["toll"]) for r in found.collect()} == {("a", None), ("b", None), ("c", 9), ("d", 4)}
+    fact = new_table(spark, "test_fact")
+    load_newer(fact, trips(spark, ("a", "2024-01-01"), ("b", "2024-02-01")))
+    load_newer(fact, trips(spark, ("c", "2024-02-02", 9), extra=", toll int"))
+    load_newer(fact, trips(spark, ("b", "2024-02-01", 1), ("d", "2024-02-03", 4), extra=", toll int"))
+    assert {(r["trip_id"], r["toll"]) for r in fact.read().collect()} == {("a", None), ("b", None), ("c", 9), ("d", 4)}
     late = trips(spark, ("e", "2024-01-31", 5), ("c", "2024-02-02", 7), extra=", toll int")
-    found = loads.upsert_fact(spark, path, late, lookback=dt.timedelta(days=5))
-    assert {(r["trip_id"], r["toll"]) for r in found.collect()} == {("a", None), ("b", None), ("c", 7), ("d", 4), ("e", 5)}
+    load_newer(fact, late, lookback=dt.timedelta(days=5))
+    assert {(r["trip_id"], r["toll"]) for r in fact.read().collect()} == {("a", None), ("b", None), ("c", 7), ("d", 4), ("e", 5)}
 
 
 def test_window_without_new_rows_is_emptied(spark):

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from ridelake.session import run_dir
 from ridelake.sources import tables as T
+from ridelake.sources.files import list_files
 from ridelake.streaming import jobs as J
 from ridelake.streaming import messages as M
 from ridelake.streaming import windows as W
-from ridelake.streaming.sinks import windowed_sink
+from ridelake.streaming.sinks import once_sink, read_result, start_run, windowed_sink
 from ridelake.streaming.source import read_message_stream, spool_message_log
 from tests.helpers import normalised
 
@@ -116,11 +117,11 @@ def test_stream_equals_batch_and_survives_restart(spark, sf0001):
 
 def test_replayed_batch_is_not_counted_twice(spark, sf0001):
     base = run_dir(spark, "test_replay")
-    sink = windowed_sink(f"{base}/events", f"{base}/result", W.tumbling_zone_counts)
+    sink = windowed_sink(f"{base}/result", W.tumbling_zone_counts)
     ev = M.decodable(M.decode_green_rides(T.messages(spark, sf0001)))
     sink(ev, 0)
     sink(ev, 0)
-    got = spark.read.parquet(f"{base}/result").drop("window_date")
+    got = read_result(spark, f"{base}/result")
     assert normalised(got.collect()) == normalised(W.tumbling_zone_counts(ev).collect())
 
 
@@ -138,7 +139,7 @@ def test_late_events_drop_versus_revise(spark):
          .write.parquet(f"{log}/segment-{i:05d}"))
         time.sleep(0.05)  # segment files must carry increasing modification times
     rows = {}
-    agg = (M.decodable(M.decode_green_rides(read_message_stream(spark, log, 1)))
+    agg = (M.decodable(M.decode_green_rides(read_message_stream(spark, f"{log}/segment-*", 1)))
            .withWatermark("event_time", "5 seconds")
            .groupBy(F.window("event_time", "1 hour").alias("w")).count()
            .select(F.col("w.start").alias("window_start"), "count"))
@@ -150,10 +151,10 @@ def test_late_events_drop_versus_revise(spark):
     agg.writeStream.outputMode("update").foreachBatch(keep).option("checkpointLocation", f"{base}/c1") \
         .trigger(availableNow=True).start().awaitTermination()
     assert rows[dt.datetime(2025, 10, 1, 14, 0)] == 1
-    J.run_stream(spark, M.decodable(M.decode_green_rides(read_message_stream(spark, log, 1))),
-                 windowed_sink(f"{base}/ev", f"{base}/rev", lambda e: W.tumbling_zone_counts(e, "1 hour")),
+    J.run_stream(spark, M.decodable(M.decode_green_rides(read_message_stream(spark, f"{log}/segment-*", 1))),
+                 windowed_sink(f"{base}/rev", lambda e: W.tumbling_zone_counts(e, "1 hour")),
                  f"{base}/c2")
-    revised = {r["window_start"]: r["num_trips"] for r in spark.read.parquet(f"{base}/rev").collect()}
+    revised = {r["window_start"]: r["num_trips"] for r in read_result(spark, f"{base}/rev").collect()}
     assert revised[dt.datetime(2025, 10, 1, 14, 0)] == 2
 
 
@@ -168,7 +169,7 @@ def test_publish_round_trip(spark, sf0001):
 def test_rides_and_rejects_cover_the_topic(spark, sf0001):
     base = run_dir(spark, "test_consume")
     spool_message_log(T.messages(spark, sf0001), f"{base}/log", 3)
-    table, rejects = J.consume_rides(spark, f"{base}/log", base)
+    table, rejects = J.consume_rides(spark, f"{base}/log/segment-*", base)
     n_topic = T.messages(spark, sf0001).where(F.col("topic") == M.GREEN_TOPIC).count()
     rides = J.read_batches(spark, table, M.RIDES_TABLE_DDL)
     bad = J.read_batches(spark, rejects, M.REJECTS_DDL)
@@ -178,3 +179,47 @@ def test_rides_and_rejects_cover_the_topic(spark, sf0001):
 def test_database_round_trip_is_keyed(spark, sf0001):
     once = J.zone_counts_via_database_job(spark, sf0001)
     assert once.count() == once.select("window_start", "pulocationid").distinct().count()
+
+
+def test_late_event_job_drops_or_revises(spark, sf0001):
+    found = J.late_event_policy_job(spark, sf0001)
+    revised = found.where("policy = 'revise'").drop("policy")
+    every = W.tumbling_zone_counts(M.decodable(M.decode_green_rides(T.messages(spark, sf0001))), "1 hour")
+    assert normalised(revised.collect()) == normalised(every.collect())
+    dropped = found.where("policy = 'drop'").agg(F.sum("num_trips")).first()[0]
+    assert 0 < dropped <= every.agg(F.sum("num_trips")).first()[0]
+
+
+def test_batches_read_only_their_own_events(spark):
+    """Later batches add to stored windows, and a window crossing midnight keeps its earlier part."""
+    base = run_dir(spark, "test_parts")
+    sink = windowed_sink(f"{base}/result", W.sliding_zone_counts)
+    for number, pickup in enumerate(["2025-10-01 23:50:00", "2025-10-02 00:10:00"]):
+        sink(M.decodable(M.decode_green_rides(spark.createDataFrame(message_rows([ride(pickup)]), M.MESSAGE_SCHEMA))), number)
+    counts = {r["window_start"]: r["num_trips"] for r in read_result(spark, f"{base}/result").collect()}
+    assert counts[dt.datetime(2025, 10, 1, 23, 30)] == 2 and counts[dt.datetime(2025, 10, 1, 23, 0)] == 1
+
+
+def test_a_ride_is_stored_once_whatever_the_order_and_number_of_messages(spark):
+    epoch = json.dumps({"PULocationID": 1, "tpep_pickup_datetime": 1759276800000, "trip_distance": 2})
+    values = [ride("2025-10-01 00:00:00"), ride("2025-10-01 00:00:00"), ride("2025-10-02 00:00:00", zone=None), ride("soon"), "{"]
+    green = spark.createDataFrame(message_rows(values), M.MESSAGE_SCHEMA)
+    other = spark.createDataFrame(message_rows([epoch, epoch]), M.MESSAGE_SCHEMA).withColumn("topic", F.lit(M.EPOCH_TOPIC))
+    results = []
+    for order in [(green, other, green), (other, green, other)]:
+        path = f"{run_dir(spark, 'test_once')}/rides"
+        sink = once_sink(path, "ride", "pickup_datetime")
+        for number, messages in enumerate([*order, order[2]]):
+            sink(M.decode_all_rides(messages), min(number, 2))  # the last batch runs twice
+        results.append(normalised(spark.read.parquet(path).select("topic", "pickup_datetime", "PULocationID").collect()))
+    assert results[0] == results[1] and len(results[0]) == 3
+
+
+def test_unified_rides_go_on_from_a_checkpoint_and_start_anew_without(spark, sf0001):
+    base, other = run_dir(spark, "test_unified"), run_dir(spark, "test_unified_new")
+    once = normalised(J.unified_rides(spark, J.message_log(sf0001), base).collect())
+    assert once and normalised(J.unified_rides(spark, J.message_log(sf0001), base).collect()) == once
+    start_run(spark, f"{base}/unified", M.UNIFIED_RIDES_DDL, f"{base}/ckpt_unified")
+    assert spark.read.parquet(f"{base}/unified").count() == len(once)
+    start_run(spark, f"{base}/unified", M.UNIFIED_RIDES_DDL, f"{other}/no_checkpoint")
+    assert not list_files(spark, f"{base}/unified/*/*/*.parquet")
