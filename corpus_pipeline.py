@@ -6,8 +6,13 @@ benchmark passages go, the rest is mixed to target weights and encoded.
 
 from __future__ import annotations
 
+import re
+from itertools import islice
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ridelake.llm import jobs
 from ridelake.llm.common import stored
@@ -18,6 +23,8 @@ from ridelake.llm.source_mix import mix_sources
 from ridelake.llm.token_store import read_tokens, write_tokens
 from ridelake.session import run_dir
 
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality model rejects."""
@@ -43,14 +50,25 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that each source has its share of words.
 
-    Documents stay whole: each comes as often as the share of its words that the mix takes, rounded.
-    Rows that share an id count as one document; rows without an id go, as no decision can be tied to them.
+    A document comes once for each time that the mix takes all of its words. Where the mix takes only its
+    first words, which happens to one document of a source, a copy holds just these. Rows are told apart by a
+    number, so neither shared nor missing ids matter. The token store puts documents in order of their ids.
     """
-    slots, sized = mix_sources(docs, jobs.MIX_WEIGHTS)
-    words = slots.select("doc_id", "n_words", F.lit(0).alias("size")).union(sized.select("doc_id", F.lit(0), "size"))
-    copies = (words.groupBy("doc_id").agg((F.sum("n_words") / F.nullif(F.sum("size"), F.lit(0))).alias("share"))
-              .select("doc_id", F.round("share").cast("int").alias("copies")).where("copies > 0"))
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns))
+    numbered = stored(docs.withColumn("mix_row", F.monotonically_increasing_id()), "numbered")
+    slots, sized = mix_sources(numbered, jobs.MIX_WEIGHTS, id_column="mix_row")
+    taken = (slots.groupBy("mix_row").agg(F.sum("n_words").alias("words")).join(sized.select("mix_row", "size"), "mix_row")
+             .select("mix_row", F.floor(F.col("words") / F.col("size")).alias("copies"), (F.col("words") % F.col("size")).alias("rest")))
+    whole = numbered.join(taken.where("copies > 0"), "mix_row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    part = numbered.join(taken.where("rest > 0"), "mix_row").withColumn("text", first_words("text", "rest"))
+    if "n_chars" in docs.columns:
+        part = part.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return whole.select(docs.columns).union(part.select(docs.columns))
+
+
+@F.pandas_udf(StringType())
+def first_words(text: pd.Series, n: pd.Series) -> pd.Series:
+    """Each text up to the end of its n-th word."""
+    return pd.Series([t[:next(islice(WORD.finditer(t), k - 1, None)).end()] for t, k in zip(text, n)], dtype=object)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
