@@ -96,9 +96,11 @@ def _candidates(docs: DataFrame, shingles: DataFrame, window_words: int, id_colu
                 for p, d, h in zip(at.tolist(), doc.tolist(), found[at].view(np.int64).tolist()):
                     first, end = int(ends[d]) - len(texts[d]), int(ends[d])
                     if p + width <= end:
-                        left = max(first, p - window_words + width)
+                        # A window shorter than a shingle is that shingle; only longer ones reach beyond it.
+                        reach = window_words if width == SHINGLE_WORDS else width
+                        left = max(first, p - reach + width)
                         hits[d].append({"shingle": h, "start": p - first, "before": p - left,
-                                        "around": [w.decode() for w in words[left:min(end, p + window_words)]]})
+                                        "around": [w.decode() for w in words[left:min(end, p + reach)]]})
             schema = pa.schema([part.schema.field("id"), ("n_words", pa.int64()), ("hits", pa.list_(hit))])
             yield rows({"id": part.column("id"), "n_words": [len(t) for t in texts], "hits": hits}, schema)
 

@@ -35,8 +35,10 @@ URL_RULES = (
     Rule("com", "/fr/", "allow"),
     Rule("com", "/de/", "block"),
 )
-# Hosts named like this are taken as spam; the pages seen on them make up the block list.
+# Hosts named like this are taken as spam; pages seen on them are listed.
 SPAM_HOST = r"spam|casino|pills"
+# Pages that show fewer words are listed too.
+MIN_PAGE_WORDS = 50
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -94,9 +96,14 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filtered_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Judges every page by host rules and by a list of the pages seen on spam hosts."""
+    """Judges every page by host rules and by a list of URLs that led to spam hosts or to pages with hardly any text.
+
+    The list holds canonical URLs, so it also blocks a listed page under its other addresses.
+    """
     pages = table(spark, root, "pages")
-    listed = pages.where(url_host(F.col("url")).rlike(SPAM_HOST)).select(canonical_url(F.col("url")).alias("canonical"))
+    seen = F.regexp_replace(F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>", " "), r"<[^>]*>", " ")
+    thin = F.coalesce(F.regexp_count(seen, F.lit(r"\S+")), F.lit(0)) < MIN_PAGE_WORDS
+    listed = pages.where(url_host(F.col("url")).rlike(SPAM_HOST) | thin).select(canonical_url(F.col("url")).alias("canonical"))
     listed = listed.select(F.concat(F.lit("http://"), "canonical").alias("url"))
     return filter_urls(pages, listed, URL_RULES)
 

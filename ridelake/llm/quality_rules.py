@@ -90,8 +90,11 @@ RULES = (
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: str = "text",
-                sample_rows: int = 2000) -> list[Rule]:
-    """The rules by rejections per second on at most ``sample_rows`` texts, best first."""
+                sample_rows: int = 2000, id_column: str = "doc_id") -> list[Rule]:
+    """The rules by rejections per second on about ``sample_rows`` texts, chosen by a hash of their ids, best first.
+
+    The sample is as large for any number of documents, and is tried where it lies.
+    """
     def trial(batches):
         for batch in batches:
             texts = batch.column("text").to_pylist()
@@ -100,7 +103,9 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: str
                 rejected = sum(rule.rejects(TextMeasures(t)) for t in texts)
                 yield pa.RecordBatch.from_pydict({"rule": [i], "rejected": [rejected], "seconds": [time.perf_counter() - began]})
 
-    sample = docs.select(docs[text_column].alias("text")).limit(sample_rows)
+    share = int(sample_rows / max(docs.count(), 1) * (1 << 40))
+    chosen = F.pmod(F.xxhash64(docs[id_column]), F.lit(1 << 40)) < share
+    sample = docs.where(chosen).select(docs[text_column].alias("text"))
     found = (sample.mapInArrow(trial, "rule bigint, rejected bigint, seconds double")
              .groupBy("rule").agg((F.sum("rejected") / F.sum(F.col("seconds") + 1e-9)).alias("worth")).collect())
     worth = {r["rule"]: r["worth"] for r in found}
@@ -115,7 +120,7 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, measures: Sequen
     rows each give a row; an empty table gives an empty result; other columns
     are ignored.
     """
-    ordered = order_rules(docs, rules, text_column, sample_rows)
+    ordered = order_rules(docs, rules, text_column, sample_rows, id_column)
     source = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
 
     def scan(batches):

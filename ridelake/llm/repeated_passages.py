@@ -144,6 +144,16 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
     """``id, first, last``: runs of starts of strings of ``length`` bytes that also start elsewhere."""
     sources = docs.select(docs[id_column].alias("id"), F.lit(0).cast("bigint").alias("base"), docs[text_column].cast("binary").alias("data"))
     sources = sources.where(F.length("data") >= length)
+    if not sources.where("id IS NULL").isEmpty():
+        # Rows without an id are told apart by a number, which takes room in every part and so is added only where needed.
+        number = F.when(F.col("id").isNull(), F.monotonically_increasing_id())
+        numbered = stored(sources.withColumn("id", F.struct("id", number.alias("row"))), "passage-sources")
+        return _repeated(numbered, length).select("id.id", "first", "last")
+    return _repeated(sources, length)
+
+
+def _repeated(sources: DataFrame, length: int) -> DataFrame:
+    """``id, first, last`` for rows of ``id, base, data`` whose ids are never null."""
     repeated = []
     for strings in PART_STRINGS:
         found = stored(_part_rows(sources, length, strings), "passage-parts")

@@ -9,10 +9,12 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import keep_one_of_each
+from ridelake.llm import repeated_passages, source_mix, url_filter
 from ridelake.llm.components import components
 from ridelake.llm.decontamination import find_benchmark_passages
-from ridelake.llm.jobs import mixed_documents
+from ridelake.llm.jobs import filtered_pages, mixed_documents
 from ridelake.llm.license_scan import find_licenses, patience_align, scan_licenses
 from ridelake.llm.license_templates import TEMPLATES
 from ridelake.llm.personal_data import find_personal_data, find_spans
@@ -20,7 +22,7 @@ from ridelake.llm.quality_model import score_quality
 from ridelake.llm.quality_rules import RULES, apply_rules
 from ridelake.llm.repeated_passages import remove_repeated_passages
 from ridelake.llm.simhash_groups import fingerprint, fingerprint_links, near_duplicate_groups
-from ridelake.llm.source_mix import allotted, mix_sources, schedule
+from ridelake.llm.source_mix import mix_sources, schedule, source_targets
 from ridelake.llm.token_store import WordEncoder, from_planes, read_tokens, to_planes, write_tokens
 from ridelake.llm.url_filter import Rule, canonical_url, filter_urls
 
@@ -235,9 +237,28 @@ def test_every_stretch_of_the_schedule_keeps_the_shares(spark):
         assert abs(counts[0] - 60) <= 4 and abs(counts[1] - 30) <= 4 and abs(counts[2] - 10) <= 4
 
 
-def test_shares_stop_at_the_limit():
-    assert allotted([10, 100, 100], [1, 1, 1], 210, 3) == [30.0, 90.0, 90.0]
-    assert allotted([0, 5], [1, 1], 5, 3) == [0.0, 5.0] and allotted([], [], 0, 3) == []
+def shares(spark, sizes, weights):
+    found = source_targets(spark.createDataFrame([(f"s{i:05}", n) for i, n in enumerate(sizes)], "source string, size bigint"), weights, 3)
+    return [r["target"] for r in found.orderBy("number").collect()]
+
+
+def test_shares_stop_at_the_limit(spark):
+    assert shares(spark, [10, 100, 100], [1]) == [30.0, 90.0, 90.0]
+    assert shares(spark, [0, 5], [1]) == [0.0, 5.0] and shares(spark, [], [1]) == []
+    pick = random.Random(7)
+    sizes, weights = [int(pick.lognormvariate(5, 3)) for _ in range(2000)], [1, 2, 3]
+    found = shares(spark, sizes, weights)
+    assert abs(sum(found) - sum(sizes)) < 1e-6 * sum(sizes)
+    per_weight = [t / weights[i % 3] for i, t in enumerate(found) if t < 3 * sizes[i]]
+    assert max(per_weight) - min(per_weight) < 1e-6 * max(per_weight)
+    assert all(t <= 3 * n and (t < 3 * n or t / weights[i % 3] <= max(per_weight) * (1 + 1e-9)) for i, (t, n) in enumerate(zip(found, sizes)))
+
+
+def test_only_scheduled_sources_give_words(spark, monkeypatch):
+    docs = docs_of(spark, [prose(i, 100) for i in range(20)], ("a", "b"))
+    monkeypatch.setattr(source_mix, "schedule", lambda targets, words: schedule(targets, words).where("number = 1"))
+    mix, sized = mix_sources(docs, (1, 2))
+    assert [r["number"] for r in mix.join(sized, "row").select("number").distinct().collect()] == [1]
 
 
 def test_urls(spark):
@@ -289,3 +310,50 @@ def test_one_of_repeated_rows_stays_in_the_corpus(spark):
     df = docs_of(spark, ["same text here", "same text here", prose(1, 40), prose(2, 40)])
     kept = keep_one_of_each(spark, df.union(df.where("doc_id in (0, 2)")), "")
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3] and kept.columns == df.columns
+
+
+def test_listed_pages_pass_through_the_filter(spark, monkeypatch):
+    pages = spark.createDataFrame([(1, "http://a.com/x"), (2, "http://a.com/y")], "page_id bigint, url string")
+    listed = pages.where("page_id = 1").select("url")
+    assert {r["page_id"]: r["verdict"] for r in filter_urls(pages, listed).collect()} == {1: "block", 2: "allow"}
+    built = url_filter.url_filter
+    monkeypatch.setattr(url_filter, "url_filter", lambda canonical: built(canonical).limit(0))
+    assert {r["page_id"]: r["verdict"] for r in filter_urls(pages, listed).collect()} == {1: "allow", 2: "allow"}
+
+
+def test_pages_without_text_are_listed(spark, tmp_path):
+    full = "<html><script>" + "var x; " * 200 + "</script><p>" + "word " * 80 + "</p></html>"
+    pages = [(1, "http://a.com/full", full), (2, "http://a.com/thin", full.replace("word ", "")), (3, "http://www.a.com/thin?ref=1", full),
+             (4, "http://best-casino.net/", full), (5, "http://a.com/none", None), (6, None, full)]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r["page_id"]: r["verdict"] for r in filtered_pages(spark, str(tmp_path)).collect()}
+    assert found == {1: "allow", 2: "block", 3: "block", 4: "block", 5: "block", 6: "allow"}
+
+
+def test_passages_shared_with_a_row_without_an_id_are_cut(spark):
+    pick = random.Random(9)
+    shared, own = (" ".join(str(pick.random()) for _ in range(50))[:900] for _ in range(2))
+    texts = [(None, "a" * 300 + shared), (1, own[:130] + shared), (2, own)]
+    df = spark.createDataFrame([(i, t, "x") for i, t in texts], "doc_id bigint, text string, id string")
+    found = {r["doc_id"]: bytes(r["kept"]).decode() for r in repeated_passages.remove_repeated_passages(df).collect()}
+    assert found == {None: texts[0][1], 1: own[:130], 2: own}
+
+
+def test_a_one_word_item_carries_one_word_per_hit(spark):
+    items = spark.createDataFrame([("a", "river"), ("b", "two words"), ("c", None)], "item_id string, text string")
+    docs = docs_of(spark, ["river " * 500 + "two words", "Two, words. rivers", None])
+    found = {r["doc_id"]: (r["n_hit"], r["item_ids"]) for r in find_benchmark_passages(docs, items).collect()}
+    assert found == {0: (502, ["a", "b"]), 1: (2, ["b"]), 2: (0, [])}
+
+
+def test_corpus_mix_keeps_every_source_and_rows_without_an_id(spark):
+    lone = prose(1, 5000)
+    rows = [(0, lone, "lone"), *[(i, prose(i, 100), "many") for i in range(1, 60)], (None, prose(99, 100), "many"), (None, None, "many")]
+    docs = spark.createDataFrame([(i, t, s, len(t or "")) for i, t, s in rows], "doc_id bigint, text string, source string, n_chars bigint")
+    kept = corpus_pipeline.mix(spark, docs, "").collect()
+    words = {s: sum(len(r["text"].split()) for r in kept if r["source"] == s) for s in ("lone", "many")}
+    total = sum(len((t or "").split()) for _, t, _ in rows)
+    assert abs(words["lone"] - total / 3) <= 2 and abs(words["many"] - total * 2 / 3) <= 2
+    assert all(r["n_chars"] == len(r["text"]) for r in kept) and any(r["doc_id"] is None for r in kept)
+    assert all(lone.startswith(r["text"]) for r in kept if r["source"] == "lone")
+    assert corpus_pipeline.mix(spark, docs.limit(0), "").collect() == []
