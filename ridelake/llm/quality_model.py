@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.common import rows, stored
 from ridelake.llm.quality_rules import TextMeasures
+from ridelake.session import run_dir
 
 FEATURES = ("symbols", "capitals", "repeats", "lines", "marks", "letters", "variety")
 # Labelled documents that the model is fitted on at most.
@@ -102,7 +103,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_column: str = "do
     sample = stored(with_features(sample, "text", ["label"]), "quality-sample")
     if sample.select("label").distinct().count() < 2:
         return None
-    return LogisticRegression(maxIter=40, regParam=1e-4).fit(_vectors(sample))
+    path = run_dir(docs.sparkSession, "quality-weights")
+    LogisticRegression(maxIter=40, regParam=1e-4).fit(_vectors(sample)).write().save(path)
+    # A model just fitted holds on to the session, which cannot be sent to tasks once it observes metrics. A loaded one does not.
+    return LogisticRegressionModel.load(path)
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -357,3 +358,12 @@ def test_corpus_mix_keeps_every_source_and_rows_without_an_id(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in kept) and any(r["doc_id"] is None for r in kept)
     assert all(lone.startswith(r["text"]) for r in kept if r["source"] == "lone")
     assert corpus_pipeline.mix(spark, docs.limit(0), "").collect() == []
+
+
+def test_quality_is_scored_in_a_session_that_observes_metrics(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    docs = docs_of(spark, [prose(i, 120) if i % 2 else "### $$$ !!! " * 9 for i in range(60)])
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS quality", "0 AS toxic")
+    assert score_quality(docs, labels).count() == 60
