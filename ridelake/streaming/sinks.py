@@ -59,9 +59,11 @@ def windowed_sink(result_path: str, compute: Callable[[DataFrame], DataFrame]):
     return run
 
 
-def read_result(spark: SparkSession, result_path: str) -> DataFrame:
-    """The windows of all batches so far, their parts added up."""
+def read_result(spark: SparkSession, result_path: str, days: list[dt.date] | None = None) -> DataFrame:
+    """The windows of all batches so far, or those that start on some days, their parts added up."""
     parts = spark.read.parquet(result_path).drop(BATCH)
+    if days is not None:
+        parts = parts.where(F.col(WINDOW_DATE).isin(days))
     columns = [c for c in parts.columns if c != WINDOW_DATE]
     keys = [c for c in columns if c not in SUMS]
     return parts.groupBy(WINDOW_DATE, *keys).agg(*[F.sum(c).alias(c) for c in columns if c in SUMS]).select(*columns)

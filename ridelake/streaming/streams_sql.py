@@ -170,3 +170,16 @@ SELECT topic, pickup AS pickup_datetime, CAST(json_extract(js, '$.PULocationID')
        CAST(json_extract(js, '$.total_amount') AS DOUBLE) AS total_amount
 FROM t WHERE pickup IS NOT NULL
 """
+
+# Pickup zones with far more trips in an hour than on the seven days before, at the same time of day.
+ZONE_SURGE_ALERTS_SQL = f"""
+WITH {GREEN_DECODED_CTE}, counts AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, lpep_pickup_datetime) - k * INTERVAL 15 MINUTE AS s, PULocationID AS z, count(*) AS n
+  FROM rides, range(4) r(k) GROUP BY 1, 2
+), usual AS (
+  SELECT *, coalesce(sum(n) OVER (PARTITION BY z, CAST(s AS TIME) ORDER BY s RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) / 7.0 AS u
+  FROM counts
+)
+SELECT CAST(s AS TIMESTAMPTZ) AS window_start, CAST(s + INTERVAL 1 HOUR AS TIMESTAMPTZ) AS window_end, z AS pulocationid, n AS num_trips, CAST(u AS DOUBLE) AS usual_trips
+FROM usual WHERE n >= 3 AND n > 2 * u AND s >= (SELECT min(lpep_pickup_datetime) FROM rides) + INTERVAL 7 DAY
+"""
