@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, StringType, StructType, TimestampNTZType, TimestampType
 
 from ridelake.operators.sizing import distribute_for_partitioned_write
 from ridelake.session import ensure_utc
 from ridelake.sinks.paths import partition_values
 
+# Parquet footers read at the same time where files may differ in their columns.
+FOOTERS_AT_ONCE = 16
+
 # The declared columns of a yellow monthly file, in file order.
 YELLOW_SCHEMA_DDL = (
     "VendorID BIGINT, tpep_pickup_datetime TIMESTAMP_NTZ, tpep_dropoff_datetime TIMESTAMP_NTZ, "
@@ -92,8 +96,9 @@ def scan_drifting_parquet(spark: SparkSession, patterns: Sequence[str] | str) ->
     """Read Parquet files whose columns differ, aligned by name, types widened.
 
     Files are grouped by their footer schema; each group is one ordinary read,
-    and the groups are unioned by name (missing columns become NULL, numeric
-    types widen, e.g. bigint and double to double). A pattern matching no file
+    and the groups are unioned by name. Missing columns become NULL. Numbers widen to
+    a type that holds both (bigint and double to double), decimals to enough digits for both, and
+    dates among timestamps to timestamps; other mixed types are read as text. A pattern matching no file
     adds nothing. Returns None when nothing matched at all.
     """
     ensure_utc(spark)
@@ -103,8 +108,9 @@ def scan_drifting_parquet(spark: SparkSession, patterns: Sequence[str] | str) ->
         return None
     groups: dict[str, list[str]] = {}
     schemas: dict[str, StructType] = {}
-    for f in files:
-        schema = spark.read.parquet(f).schema
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:  # footers are small, but each costs a trip to the store
+        found = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
+    for f, schema in zip(files, found):
         key = schema.json()
         groups.setdefault(key, []).append(f)
         schemas[key] = schema
@@ -131,12 +137,27 @@ def _union_widening(frames: Sequence[DataFrame]) -> DataFrame:
 _RANK = {"tinyint": 1, "smallint": 2, "int": 3, "bigint": 4, "float": 5, "double": 6}
 
 
-def _wider(a, b):
-    ra, rb = _RANK.get(a.simpleString()), _RANK.get(b.simpleString())
-    if ra is not None and rb is not None:
-        if min(ra, rb) in (_RANK["int"], _RANK["bigint"]) and max(ra, rb) == _RANK["float"]:
+# Digits of the whole-number types.
+_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
+MAX_DIGITS = 38
+
+
+def _wider(a: DataType, b: DataType) -> DataType:
+    """The narrowest type that holds the values of both, else text."""
+    names = {a.simpleString(), b.simpleString()}
+    if names <= _RANK.keys():
+        low, high = sorted((a, b), key=lambda t: _RANK[t.simpleString()])
+        if high.simpleString() == "float" and low.simpleString() in ("int", "bigint"):
             return DoubleType()  # a float holds whole numbers only up to 2^24
-        return a if ra >= rb else b
+        return high
+    if DecimalType in (type(a), type(b)) and names & {"float", "double"}:
+        return DoubleType()
+    sizes = [(t.precision - t.scale, t.scale) if isinstance(t, DecimalType) else (_DIGITS.get(t.simpleString()), 0) for t in (a, b)]
+    if all(whole is not None for whole, _ in sizes):
+        whole, scale = (max(x) for x in zip(*sizes))
+        return DecimalType(whole + scale, scale) if whole + scale <= MAX_DIGITS else StringType()
+    if names <= {"date", "timestamp", "timestamp_ntz"}:
+        return TimestampType() if names == {"date", "timestamp"} else TimestampNTZType()
     return StringType()
 
 

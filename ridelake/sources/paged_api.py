@@ -97,6 +97,17 @@ def records_from_pages(pages: DataFrame, record_schema: StructType = RIDE_RECORD
     return out
 
 
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """Pages whose body is not one whole JSON array, such as one cut off midway, with the length of the body.
+
+    Their records cannot be trusted to be complete and should be asked for again. The JSON reader stops at the end of a value;
+    inside brackets it must read on, so trailing text shows.
+    """
+    alone = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")
+    whole = F.coalesce((F.size(alone) == 1) & F.startswith(F.get(alone, F.lit(0)), F.lit("[")), F.lit(False))
+    return pages.where(~whole).select("page", F.length("body").alias("body_length"))
+
+
 def ride_summary(rides: DataFrame) -> DataFrame:
     """First and last pickup, percentage paid exactly 'Credit', total tips, in one aggregate."""
     return rides.agg(

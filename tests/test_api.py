@@ -3,6 +3,7 @@ import json
 from pyspark.sql import functions as F
 
 from ridelake.plans import api_rides
+from ridelake.session import run_dir
 from ridelake.sources import tables as T
 from ridelake.sources.paged_api import (find_last_page, pages_until_end, records_from_pages, ride_summary,
                                         scan_paged_json, snake_case)
@@ -57,6 +58,15 @@ def test_ingest_from_landed_pages(spark, sf001):
     assert rides.count() == expected
 
 
+def test_pages_that_cannot_be_read_are_listed(spark, caplog):
+    body = json.dumps([RECORD])
+    bodies = [body, body[:-9], f"{body} oops", "<html>busy</html>", None, json.dumps(RECORD), f" {body}\n", "[]"]
+    pages = spark.createDataFrame(list(enumerate(bodies, 1)), "page long, body string")
+    rides, unreadable = api_rides.ingest_rides(pages, run_dir(spark, "test_api"))
+    assert {r["page"]: r["body_length"] for r in unreadable.collect()} == {n: bodies[n - 1] and len(bodies[n - 1]) for n in (2, 3, 4, 5, 6)}
+    assert rides.count() >= 2 and "5 pages could not be read whole, the first of them page 2" in caplog.text
+
+
 def test_find_last_page_by_doubling_and_bisecting():
     calls = []
 

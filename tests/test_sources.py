@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.filters import add_lineage
 from ridelake.sources.files import (YELLOW_SCHEMA_DDL, csv_to_parquet, external_table, load_seed, scan_by_extension,
-                                    scan_csv_inferred, scan_csv_typed, scan_parquet, scan_periods)
+                                    scan_csv_inferred, scan_csv_typed, scan_drifting_parquet, scan_parquet, scan_periods)
 from ridelake.sources import tables as T
 
 HEADER = ("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RatecodeID,"
@@ -94,3 +94,18 @@ def test_parquet_columns_and_external_table(spark, sf0001):
         f.write("payment_type,description\n1,Credit card\n2,Cash\n")
     seed = load_seed(spark, os.path.join(seed_dir, "payment_types.csv"), "payment_type int, description string")
     assert [tuple(r) for r in seed.orderBy("payment_type").collect()] == [(1, "Credit card"), (2, "Cash")]
+
+
+def test_mixed_types_keep_a_fitting_type(spark, tmp_path):
+    """Each pair of types is read as the narrowest one that holds both."""
+    pairs = {("date", "timestamp_ntz"): "timestamp_ntz", ("date", "timestamp"): "timestamp", ("decimal(8,2)", "decimal(10,3)"): "decimal(10,3)",
+             ("decimal(8,2)", "int"): "decimal(12,2)", ("decimal(8,2)", "double"): "double", ("int", "bigint"): "bigint", ("int", "float"): "double",
+             ("decimal(38,10)", "bigint"): "decimal(38,10)", ("decimal(38,0)", "decimal(38,9)"): "string", ("date", "int"): "string"}
+    for i in (0, 1):
+        value = {"date": "'2024-02-29'", "timestamp": "'2024-02-29 10:00:00'", "timestamp_ntz": "'2024-02-29 10:00:00'"}
+        columns = [f"CAST({value.get(pair[i], '7')} AS {pair[i]}) AS c{n}" for n, pair in enumerate(pairs)]
+        spark.range(1).selectExpr(*columns).write.parquet(f"{tmp_path}/{i}")
+    df = scan_drifting_parquet(spark, f"{tmp_path}/*/*.parquet")
+    assert [t for _, t in df.dtypes] == list(pairs.values())
+    assert sorted(str(r["c0"]) for r in df.collect()) == ["2024-02-29 00:00:00", "2024-02-29 10:00:00"]
+    assert df.where(" OR ".join(f"c{n} IS NULL" for n in range(len(pairs)))).count() == 0
