@@ -60,3 +60,12 @@ def test_upsert_sink_replaces_keys_and_replays_cleanly(spark):
     sink(b1, 1)
     got = {(r["z"], r["n"]) for r in spark.read.parquet(path).collect()}
     assert got == {(1, 7), (2, 1), (None, 3)}
+
+
+def test_upsert_sink_goes_on_after_a_first_batch_without_rows(spark):
+    path = f"{run_dir(spark, 'test_upsert_empty')}/t"
+    sink = upsert_sink(path, ["w", "z"], "d", F.to_date("w"))
+    rows = spark.createDataFrame([(dt.datetime(2025, 10, 1, 10, 0), 1, 5)], "w timestamp, z int, n long")
+    sink(rows.where("n < 0"), 0)
+    sink(rows, 1)
+    assert [(r["z"], r["n"]) for r in spark.read.parquet(path).collect()] == [(1, 5)]
