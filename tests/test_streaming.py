@@ -223,3 +223,10 @@ def test_unified_rides_go_on_from_a_checkpoint_and_start_anew_without(spark, sf0
     assert spark.read.parquet(f"{base}/unified").count() == len(once)
     start_run(spark, f"{base}/unified", M.UNIFIED_RIDES_DDL, f"{other}/no_checkpoint")
     assert not list_files(spark, f"{base}/unified/*/*/*.parquet")
+
+
+def test_waiting_files_form_one_batch(spark, sf0001):
+    base, batches = run_dir(spark, "test_backlog"), []
+    T.messages(spark, sf0001).repartition(10).write.parquet(f"{base}/log")
+    J.run_stream(spark, read_message_stream(spark, f"{base}/log"), lambda batch, batch_id: batches.append(batch.count()), f"{base}/checkpoint")
+    assert batches == [T.messages(spark, sf0001).count()]
