@@ -48,6 +48,6 @@ def replay_archive(archive: DataFrame, table_path: str) -> None:
     ride_per_message_sink(table_path)(archive, 0)
 
 
-def follow_live_log(spark: SparkSession, log: str, table_path: str, checkpoint: str, files_per_batch: int = 8, max_batches: int | None = None) -> None:
+def follow_live_log(spark: SparkSession, log: str, table_path: str, checkpoint: str, files_per_batch: int | None = None, max_batches: int | None = None) -> None:
     """Stream the live log into the same table until it is idle; a restart goes on from ``checkpoint``."""
     run_stream(spark, read_message_stream(spark, log, files_per_batch), ride_per_message_sink(table_path), checkpoint, max_batches=max_batches)
