@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.time import month_of
 from ridelake.operators.filters import _ts
 from ridelake.operators.lookups import checked_broadcast, join_roles
+from ridelake.operators.sizing import tasks_for
 from ridelake.plans import star, star_sql
 from ridelake.plans.loads import star_fact
 from ridelake.plans.star_schema import load_newer, months_of, rebuild_months
@@ -75,7 +76,8 @@ def incremental_load_gap(green: DataFrame, yellow: DataFrame) -> DataFrame:
 
     A load takes every pickup later than all before it, so the fact's latest pickup before a month's
     load is the largest of the earlier months' files. That running maximum has one row per file month
-    and is joined to the trips; no load is run.
+    and is joined to the trips; no load is run. Few trips repeat, so their rows are brought together before
+    they are grouped; grouping within each file first would hold nearly all of a file's trips in memory.
     """
     def trips(raw, service, pickup):
         return raw.where("VendorID IS NOT NULL").select(
@@ -86,8 +88,9 @@ def incremental_load_gap(green: DataFrame, yellow: DataFrame) -> DataFrame:
     earlier = Window.orderBy("file_month").rowsBetween(Window.unboundedPreceding, -1)
     latest = rows.groupBy("file_month").agg(F.max("pickup").alias("last")).select("file_month", F.max("last").over(earlier).alias("latest"))
     taken = F.col("latest").isNull() | (F.col("pickup") > F.col("latest"))
-    found = (rows.join(checked_broadcast(latest), "file_month")
-             .groupBy("VendorID", "pickup", "location", "service_type").agg(F.max(taken).alias("loaded")))
+    key = ["VendorID", "pickup", "location", "service_type"]
+    found = (rows.join(checked_broadcast(latest), "file_month").select(*key, taken.alias("taken"))
+             .repartition(tasks_for(rows), *key).groupBy(*key).agg(F.max("taken").alias("loaded")))
     return (found.groupBy("service_type", month_of("pickup").alias("pickup_month"))
             .agg(F.count(F.lit(1)).alias("full_trips"), F.count_if("loaded").alias("loaded_trips"), F.count_if(~F.col("loaded")).alias("missed_trips")))
 

@@ -4,7 +4,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ridelake.operators import lookups
+from ridelake.operators import lookups, sizing
 from ridelake.operators.ordering import dedup_first, timestamp_order_key
 from ridelake.session import run_dir
 from ridelake.streaming.sinks import upsert_sink
@@ -69,3 +69,12 @@ def test_upsert_sink_goes_on_after_a_first_batch_without_rows(spark):
     sink(rows.where("n < 0"), 0)
     sink(rows, 1)
     assert [(r["z"], r["n"]) for r in spark.read.parquet(path).collect()] == [(1, 5)]
+
+
+def test_more_input_is_grouped_in_more_tasks(spark, monkeypatch):
+    rows, few = spark.range(10), spark.sparkContext.defaultParallelism
+    assert sizing.tasks_for(rows) == few
+    monkeypatch.setattr(sizing, "estimated_bytes", lambda df: 1000 * few)
+    assert sizing.tasks_for(rows, 100) == 10 * few
+    monkeypatch.setattr(sizing, "estimated_bytes", lambda df: 1 << 62)
+    assert sizing.tasks_for(rows) == int(spark.conf.get("spark.sql.shuffle.partitions"))
