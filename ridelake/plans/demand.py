@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.filters import filter_interval
 from ridelake.operators.lookups import checked_broadcast
 from ridelake.operators.ordering import union_all
+from ridelake.operators.sizing import tasks_for
 from ridelake.sources import tables as T
 
 
@@ -21,22 +22,27 @@ def zone_car_needs(yellow: DataFrame, green: DataFrame) -> DataFrame:
 
     Free cars are followed from hour to hour in two steps, so that no task orders a zone's whole day:
     within each hour from its start, then over the hours, each of which carries its lowest point.
+
+    Few trips repeat, so they are brought together before they are compared: a task that compared the trips
+    of its files first would hold nearly all of them in memory.
     """
     def trips(raw, pickup, dropoff):
         return raw.select(F.col(pickup).alias("pickup"), F.col(dropoff).alias("dropoff"), "PULocationID", "DOLocationID", "fare_amount")
 
     rows = (union_all([trips(yellow, "tpep_pickup_datetime", "tpep_dropoff_datetime"), trips(green, "lpep_pickup_datetime", "lpep_dropoff_datetime")])
-            .where("fare_amount >= 0 AND dropoff > pickup").distinct())
+            .where("fare_amount >= 0 AND dropoff > pickup"))
+    tasks = tasks_for(rows)
+    rows = rows.repartition(tasks, "pickup", "dropoff", "PULocationID", "DOLocationID").distinct()
 
     def event(zone, at, out):
         return F.struct(F.col(zone).cast("int").alias("location_id"), F.col(at).alias("at"), F.lit(out).alias("out"), F.lit(1 - out).alias("back"))
 
     events = rows.select(F.inline(F.array(event("PULocationID", "pickup", 1), event("DOLocationID", "dropoff", 0))))
-    moments = events.groupBy("location_id", "at").agg(F.sum("out").alias("pickups"), F.sum("back").alias("dropoffs"))
+    moments = (events.withColumn("hour", F.date_trunc("hour", "at")).repartition(tasks, "location_id", "hour")
+               .groupBy("location_id", "hour", "at").agg(F.sum("out").alias("pickups"), F.sum("back").alias("dropoffs")))
 
     in_hour = Window.partitionBy("location_id", "hour").orderBy("at")
-    hours = (moments.withColumn("hour", F.date_trunc("hour", "at"))
-             .withColumn("free", F.sum(F.col("dropoffs") - F.col("pickups")).over(in_hour))
+    hours = (moments.withColumn("free", F.sum(F.col("dropoffs") - F.col("pickups")).over(in_hour))
              .groupBy("location_id", "hour").agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"), F.min("free").alias("lowest")))
     earlier = Window.partitionBy("location_id", "day").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum(F.col("dropoffs") - F.col("pickups")).over(earlier), F.lit(0))
