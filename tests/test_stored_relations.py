@@ -172,3 +172,12 @@ def test_percentiles_equal_numpy(spark):
         assert found[k][1] == pytest.approx(np.quantile(values, shares), rel=1e-12), k
     assert exact_percentiles(df.where("v > 0"), [], "v", [0.5]).first()["n"] == df.where("v > 0").count()
     assert exact_percentiles(df.limit(0), [], "v", [0.5]).collect() == []
+
+
+def test_columns_can_be_added_once_rows_are_placed_by_month(spark):
+    table = fact_jobs.new_table(spark, "test_finish")
+    rows = spark.createDataFrame([(dt.datetime(2024, 1, 5), 1), (dt.datetime(2024, 2, 5), 2), (None, 3)], "pickup_datetime timestamp_ntz, n int")
+    table.create(rows, lambda placed: placed.withColumn("double", F.col("n") * 2))
+    assert sorted((r["n"], r["double"]) for r in table.read().collect()) == [(1, 2), (2, 4), (3, 6)]
+    assert [r["n"] for r in table.read([dt.date(2024, 2, 1)]).collect()] == [2]
+    assert all(".zstd." in file for file in spark.table(table.name).inputFiles())
