@@ -66,8 +66,8 @@ class StarSchema(TripStore):
         """The stored trip fact. Output whose columns differ from the declared ones is refused."""
         table = self.monthly("trip_fact")
         if not table.exists():
-            fact = star.fact_trips(self.relation("clean_trips"), self.relation("dim_zones"))
-            table.create(enforce_contract(fact, star.FACT_CONTRACT))
+            zones = self.relation("dim_zones")
+            table.create(self.relation("clean_trips"), lambda trips: enforce_contract(star.fact_trips(trips, zones), star.FACT_CONTRACT))
         return table
 
     def mart(self) -> MonthlyTable:
