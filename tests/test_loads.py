@@ -9,6 +9,7 @@ from ridelake.operators.merge import (DuplicateKeyError, after_high_water, delet
                                       merge_upsert, replace_interval)
 from ridelake.plans import fact_jobs, layout, loads, star
 from ridelake.session import run_dir
+from ridelake.sinks.tables import write_repartitioned
 from ridelake.sources import tables as T
 from ridelake.sources.files import scan_drifting_parquet
 from tests.helpers import normalised
@@ -161,6 +162,18 @@ def test_repartition_writes_four_even_files(spark, sf0001):
     assert r["file_count"] == 4 and r["total_rows"] == T.yellow(spark, sf0001).count()
 
 
+def test_rows_are_dealt_evenly_and_in_order(spark, tmp_path):
+    """Rows in order show that no file's task fetched them from a shuffle."""
+    path = str(tmp_path / "dealt")
+    write_repartitioned(spark.range(0, 4003, 1, 3), path, 4)
+    files = [[r[0] for r in spark.read.parquet(f).coalesce(1).collect()] for f in spark.read.parquet(path).inputFiles()]
+    assert sorted(x for rows in files for x in rows) == list(range(4003))
+    assert len(files) == 4 and all(abs(len(rows) - 1000) <= 3 for rows in files)
+    assert all(sum(b < a for a, b in zip(rows, rows[1:])) <= 2 for rows in files)
+    write_repartitioned(spark.range(0), path, 4)
+    assert spark.read.parquet(path).count() == 0
+
+
 def test_load_metrics_counts_while_writing(spark, sf0001):
     r = layout.load_metrics_job(spark, sf0001).first()
     assert r["rows_loaded"] == T.yellow(spark, sf0001).count()
