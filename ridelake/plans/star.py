@@ -131,11 +131,14 @@ CLEAN_COLUMNS = ["trip_id", "vendor_id", "service_type", "rate_code_id", "pickup
                  "payment_type", "payment_type_description"]
 
 
+def with_trip_id(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("trip_id", surrogate_key(TRIP_KEY))
+
+
 def clean_trips(unioned: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per trip key (earliest dropoff, NULL last), a trip id and the payment name."""
     first = dedup_first(unioned, TRIP_KEY, timestamp_order_key("dropoff_datetime"))
-    keyed = first.withColumn("trip_id", surrogate_key(TRIP_KEY))
-    named = join_with_default(keyed, payments, key="payment_type", dim_key="payment_type",
+    named = join_with_default(with_trip_id(first), payments, key="payment_type", dim_key="payment_type",
                               label="description", null_key=0, default="Unknown",
                               out="payment_type_description")
     return named.select(*CLEAN_COLUMNS)

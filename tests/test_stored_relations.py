@@ -12,6 +12,7 @@ from ridelake.plans.star_schema import StarSchema, build_star_schema, in_months,
 from ridelake.quality.checks import ScalarCheck
 from ridelake.quality.contract import ContractViolation
 from ridelake.session import run_dir
+from ridelake.sinks.monthly import MonthlyTable
 from ridelake.sources import tables as T
 from ridelake.streaming import jobs as streams
 from ridelake.streaming import streams_sql
@@ -174,6 +175,15 @@ def test_percentiles_equal_numpy(spark):
     assert exact_percentiles(df.limit(0), [], "v", [0.5]).collect() == []
 
 
+def test_trips_move_into_their_months_without_their_ids(spark, sf0001, monkeypatch):
+    moved, create = [], MonthlyTable.create
+    monkeypatch.setattr(MonthlyTable, "create", lambda table, rows, finish=None: (moved.append(rows.columns), create(table, rows, finish)))
+    schema = StarSchema(spark, sf0001, "test_moved")
+    fact, cleaned = schema.relation("trip_fact"), schema.relation("clean_trips")
+    assert "vendor_id" in moved[0] and "trip_id" not in moved[0]
+    assert fact.count() == cleaned.count() == fact.join(cleaned, ["trip_id", "pickup_datetime", "total_amount"]).count()
+
+
 def test_columns_can_be_added_once_rows_are_placed_by_month(spark):
     table = fact_jobs.new_table(spark, "test_finish")
     rows = spark.createDataFrame([(dt.datetime(2024, 1, 5), 1), (dt.datetime(2024, 2, 5), 2), (None, 3)], "pickup_datetime timestamp_ntz, n int")
