@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.operators.percentiles import exact_percentiles
+from ridelake.operators.sizing import small_scans
 from ridelake.plans import analytics, analytics_sql, fact_jobs, interval_jobs, loads, star, star_jobs, star_sql
 from ridelake.plans.star_schema import StarSchema, build_star_schema, in_months, load_newer
 from ridelake.quality.checks import ScalarCheck
@@ -184,6 +185,17 @@ def test_trips_move_into_their_months_without_their_ids(spark, sf0001, monkeypat
     assert fact.count() == cleaned.count() == fact.join(cleaned, ["trip_id", "pickup_datetime", "total_amount"]).count()
 
 
+def test_stored_trips_are_sorted_in_small_tasks(spark, tmp_path):
+    key, path = "spark.sql.files.maxPartitionBytes", str(tmp_path / "rows")
+    before = spark.conf.get(key)
+    spark.range(0, 1_000_000, 1, 1).select(F.rand(1)).write.parquet(path)
+    with small_scans(spark, 1_000_000):
+        assert spark.read.parquet(path).rdd.getNumPartitions() >= 7
+        with small_scans(spark):
+            assert spark.conf.get(key) == "1000000"
+    assert spark.conf.get(key) == before
+
+
 def test_columns_can_be_added_once_rows_are_placed_by_month(spark):
     table = fact_jobs.new_table(spark, "test_finish")
     rows = spark.createDataFrame([(dt.datetime(2024, 1, 5), 1), (dt.datetime(2024, 2, 5), 2), (None, 3)], "pickup_datetime timestamp_ntz, n int")
