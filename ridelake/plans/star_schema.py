@@ -69,7 +69,7 @@ class StarSchema(TripStore):
         table = self.monthly("trip_fact")
         if not table.exists():
             zones = self.relation("dim_zones")
-            # A trip's id follows from its key. It is most of what a row takes in a shuffle, so it is made again afterwards.
+            # A trip's id follows from its key. It takes over a third of a row's room in a shuffle, so it is made again afterwards.
             table.create(self.relation("clean_trips").drop("trip_id"),
                          lambda trips: enforce_contract(star.fact_trips(star.with_trip_id(trips), zones), star.FACT_CONTRACT))
         return table
