@@ -165,6 +165,38 @@ def test_words_encode_as_in_whole_texts():
     assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == [encoder.tokenizer.encode(t).ids for t in texts]
 
 
+def test_marks_and_special_tokens_encode_as_in_whole_texts():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pick = random.Random(4)
+    parts = ["the", "a", "ß", "ж", "字", "\u0301", "7", " ", "  ", "\n", "\n\n", "\x1f", "\xa0", "'ll", "_", "$", "...", "-", "<|endoftext|>", "<|"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 12))) for _ in range(5000)]
+    assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == [encoder.tokenizer.encode(t).ids for t in texts]
+
+
+def test_each_distinct_word_is_encoded_once():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    seen = []
+
+    class Counted:
+        """The part of a tokenizer that merges bytes, or the whole of it, with a list of what it was given."""
+        def __init__(self, wrapped):
+            self.wrapped = wrapped
+
+        def tokenize(self, word):
+            seen.append(word)
+            return self.wrapped.tokenize(word)
+
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return self.wrapped.encode_batch_fast(texts, **options)
+
+    whole, encoder.tokenizer = encoder.tokenizer, Counted(encoder.tokenizer)
+    encoder.model = Counted(whole.model)
+    texts = ["so it is, it is.\nso it is", "so  it is; is it\nso"] * 50
+    assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == [whole.encode(t).ids for t in texts]
+    assert sorted(seen) == sorted(["so", "Ġit", "Ġis", ",", ".", "\n", "  it", ";"])
+
+
 def test_personal_data_is_confirmed():
     # All numbers and addresses are made up for the test or come from published examples.
     text = "mail jo@ex.org or x@y, 10.0.0.300 and 10.0.0.30, card 4111 1111 1111 1111 not 4111 1111 1111 1112, +1 (555) 010-9999, GB82 WEST 1234 5698 7654 32"
